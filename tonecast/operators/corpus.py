@@ -100,3 +100,32 @@ def rejected_lines(df: DataFrame) -> DataFrame:
     s, t = F.col("sentiment"), F.col("text")
     trains = s.isin(*TRAINING_CLASSES) & t.isNotNull()
     return df.where(~F.coalesce(trains, F.lit(False)))
+
+
+def ordered_positions(df: DataFrame, *order: Column, out: str = "_pos") -> DataFrame:
+    """Add ``out``, the zero-based position of each row in a total ``order``.
+
+    The rows are range-partitioned by the sort; each task numbers its own
+    rows, and a table of one row per partition supplies the offsets. No
+    step gathers the rows into one task.
+    """
+    ranked = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    )
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return ranked.join(offsets, "_pid").withColumn(out, F.col("_offset") + local).drop("_pid", "_mid", "_offset")
+
+
+def index_labels(df: DataFrame, col: str = "sentiment", out: str = "label") -> DataFrame:
+    """Add ``out``, the class index of ``col``: labels by falling row count,
+    ties by label in code-point order, numbered from 0. Null labels are
+    skipped. The same numbering as MLlib's ``StringIndexer`` with
+    ``frequencyDesc``; the label table is ranked without a single-task sort.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = ordered_positions(counts, F.col("_n").desc(), F.col(col).asc(), out="_idx")
+    labels = ranked.select(col, F.col("_idx").cast("double").alias(out))
+    return df.join(labels, col)

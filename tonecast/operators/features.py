@@ -9,7 +9,7 @@ per non-zero bucket, not one per feature.
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, Tokenizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.functions.columns import clean_text
@@ -65,20 +65,22 @@ def term_frequency_rows(
     return rows.select(key, F.col("bucket").cast("int"), F.col("n").cast("long"))
 
 
-def idf_weights(spark: SparkSession, tf_rows: DataFrame, key: str, num_features: int = NUM_FEATURES) -> DataFrame:
+def idf_weights(
+    spark: SparkSession, tf_rows: DataFrame, n_docs: Column | int, num_features: int = NUM_FEATURES
+) -> DataFrame:
     """``bucket, doc_freq, idf`` for every bucket, ``idf = ln((N + 1) / (doc_freq + 1))``.
 
-    ``tf_rows`` holds one row per document and used bucket; documents are
-    the distinct ``key`` values. Unused buckets get ``doc_freq`` 0. This is
-    MLlib's IDF formula with ``minDocFreq=0``.
+    ``tf_rows`` holds one row per document and used bucket; ``n_docs`` is N,
+    the number of documents, including those without tokens. Unused buckets
+    get ``doc_freq`` 0. This is MLlib's IDF formula with ``minDocFreq=0``.
     """
-    n_docs = tf_rows.select(F.count_distinct(key)).scalar()
+    n = n_docs if isinstance(n_docs, Column) else F.lit(int(n_docs))
     freq = tf_rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
     buckets = spark.range(num_features).select(F.col("id").cast("int").alias("bucket"))
     return (
         buckets.join(freq, "bucket", "left")
         .select("bucket", F.coalesce("doc_freq", F.lit(0)).cast("long").alias("doc_freq"))
-        .withColumn("idf", F.log((n_docs + 1).cast("double") / (F.col("doc_freq") + 1).cast("double")))
+        .withColumn("idf", F.log((n.cast("double") + 1.0) / (F.col("doc_freq") + 1).cast("double")))
     )
 
 
