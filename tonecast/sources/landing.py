@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# One line break at the very end of a value: the writer ends every record
+# with its own break, so this one would add an empty line.
+_FINAL_BREAK = r"(\r\n|\r|\n)\z"
+
+
+def landing_text(df: DataFrame, col: str = "value") -> DataFrame:
+    """``value``: the non-null texts of ``col`` as the text writer should
+    receive them, without a final line break. Works on tables and streams."""
+    lines = F.regexp_replace(F.col(col), _FINAL_BREAK, "")
+    return df.where(F.col(col).isNotNull()).select(lines.alias("value"))
+
 
 def write_headline_lines(df: DataFrame, path: str, col: str = "value") -> None:
     """Append ``col`` as UTF-8 text files to ``path``.
@@ -14,7 +25,7 @@ def write_headline_lines(df: DataFrame, path: str, col: str = "value") -> None:
     a file; a title with line breaks reads back as one line per segment.
     Nothing already there is deleted.
     """
-    df.select(F.col(col).alias("value")).where(F.col("value").isNotNull()).write.mode("append").text(path)
+    landing_text(df, col).write.mode("append").text(path)
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:

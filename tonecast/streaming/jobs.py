@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tonecast.functions.columns import to_event_time
 from tonecast.operators.model import SentimentModel, decoded_sentiment, predict_sentiment
 from tonecast.sources.feeds import landable_titles
+from tonecast.sources.landing import landing_text
 
 
 def parquet_table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -93,7 +94,7 @@ def start_feed_landing(
     skipped. Files appear only when their batch commits, and a restart from
     the checkpoint lands no poll twice.
     """
-    titles = landable_titles(polls)
+    titles = landing_text(landable_titles(polls))
     writer = titles.writeStream.format("text").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(landing)
