@@ -183,8 +183,8 @@ _WORD_LISTS_SQL = """
 SELECT row_number() OVER () AS doc, sentiment,
        list_filter(
          list_transform(regexp_extract_all(value, '[\\pL\\pN_][\\pL\\pN_'']*'),
-                        w -> CASE WHEN suffix(lower(w), '''s') THEN w[1:length(w) - 2] ELSE w END),
-         w -> NOT regexp_full_match(w, '\\p{Nd}+')) AS words
+                        lambda w: CASE WHEN suffix(lower(w), '''s') THEN w[1:length(w) - 2] ELSE w END),
+         lambda w: NOT regexp_full_match(w, '\\p{Nd}+')) AS words
 FROM scored_headlines
 WHERE value IS NOT NULL AND sentiment IN ('positive', 'negative')
 """
