@@ -246,16 +246,16 @@ _SCORE = (
 _PHRASES_SQL = f"""
 WITH {_folded(TERM_COUNTS_SQL)},
 {_folded(_PAIR_COUNTS_SQL, "p_")},
-low_to_group AS (SELECT DISTINCT sentiment, low, grp FROM mapped),
-totals AS (SELECT sentiment, sum(n) AS total FROM c GROUP BY sentiment),
+word_groups AS MATERIALIZED (
+  SELECT m.sentiment, m.low, m.grp, CAST(f.n AS DOUBLE) AS n
+  FROM (SELECT DISTINCT sentiment, low, grp FROM mapped) m JOIN folded f USING (sentiment, grp)),
+totals AS MATERIALIZED (SELECT sentiment, CAST(sum(n) AS DOUBLE) AS total FROM c GROUP BY sentiment),
 pair_words AS (
-  SELECT p.sentiment, p.term, CAST(p.n AS DOUBLE) AS c12, g1.grp AS g1, g2.grp AS g2,
-         CAST(f1.n AS DOUBLE) AS c1, CAST(f2.n AS DOUBLE) AS c2, CAST(t.total AS DOUBLE) AS total
+  SELECT p.sentiment, p.term, CAST(p.n AS DOUBLE) AS c12, w1.grp AS g1, w2.grp AS g2,
+         w1.n AS c1, w2.n AS c2, t.total
   FROM p_folded p
-  JOIN low_to_group g1 ON g1.sentiment = p.sentiment AND g1.low = lower(split_part(p.term, ' ', 1))
-  JOIN low_to_group g2 ON g2.sentiment = p.sentiment AND g2.low = lower(split_part(p.term, ' ', 2))
-  JOIN folded f1 ON f1.sentiment = p.sentiment AND f1.grp = g1.grp
-  JOIN folded f2 ON f2.sentiment = p.sentiment AND f2.grp = g2.grp
+  JOIN word_groups w1 ON w1.sentiment = p.sentiment AND w1.low = lower(split_part(p.term, ' ', 1))
+  JOIN word_groups w2 ON w2.sentiment = p.sentiment AND w2.low = lower(split_part(p.term, ' ', 2))
   JOIN totals t ON t.sentiment = p.sentiment),
 scored AS (
   SELECT *, CASE WHEN c1 = total OR c2 = total THEN 0.0 ELSE {_SCORE} END AS score FROM pair_words),
