@@ -32,6 +32,11 @@ from tonecast.operators.features import NUM_FEATURES, hashing_tf
 
 _CLEANED_OR_EMPTY = "_cleaned_or_empty"
 
+# Balanced training rows per partition during the fit. Every optimiser
+# iteration is one pass over all partitions, so a small training set in
+# many partitions pays the task overhead a hundred times over.
+TRAINING_ROWS_PER_PARTITION = 250_000
+
 
 @dataclass(frozen=True)
 class SentimentModel:
@@ -119,11 +124,17 @@ def training_rows(lines: DataFrame, order: str = "line_id") -> tuple[DataFrame,
 def train_model(lines: DataFrame, order: str = "line_id", num_features: int = NUM_FEATURES) -> SentimentModel:
     """Fit the classifier on the balanced lines of a labelled-lines table.
 
-    The cleaned rows are kept in memory and on disk for the passes the
+    The ``2 * m`` balanced rows are spread over partitions of about
+    ``TRAINING_ROWS_PER_PARTITION`` rows each. The cleaned rows are kept in memory and on disk for the passes the
     indexer, IDF and the regression make over them, then released.
     """
     rows, m = training_rows(lines, order)
-    prepared = with_cleaned_text(rows.select("sentiment", "text"), "text").persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = max(1, -(-2 * m // TRAINING_ROWS_PER_PARTITION))
+    prepared = (
+        with_cleaned_text(rows.select("sentiment", "text"), "text")
+        .repartition(partitions)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         fitted = classifier_pipeline(num_features).fit(prepared)
     finally:
