@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tonecast.operators.model import SentimentModel, fitted_classes, train_model
+from tonecast.plans.report import refresh_report
 from tonecast.sources.tables import read_results
 from tonecast.streaming.jobs import run_to_end, score_stream, stamp_arrival, write_scored_stream
 
@@ -137,3 +138,26 @@ def test_missing_results_read_as_an_empty_table(spark, scratch):
     df = read_results(spark, _fresh(scratch, "never-written"))
     assert df.count() == 0
     assert df.columns == ["timestamp", "value", "sentiment"]
+
+
+def test_report_snapshot_ignores_rows_appended_after_it(spark, scratch):
+    target = _fresh(scratch, "results")
+    base = spark.sql("SELECT TIMESTAMP'2024-05-01 10:00:00' AS t").first().t
+    rows = [(base + timedelta(seconds=20 * i), f"Record profit {i}", "positive" if i % 3 else "negative") for i in range(12)]
+    schema = "timestamp timestamp, value string, sentiment string"
+    spark.createDataFrame(rows, schema).write.parquet(target)
+    stop = spark.createDataFrame([("the",)], "term string")
+    report = refresh_report(spark, target, stop)
+    spark.createDataFrame([(base, "late", "negative")] * 5, schema).write.mode("append").parquet(target)
+    assert tuple(report["kpis"].first()) == (12, 8, 4, "66.7%", "33.3%")
+    assert sum(r.n for r in report["distribution"].collect()) == 12
+    assert sum(r.net_sentiment for r in report["series"].collect()) == 4
+    assert report["latest"].count() == 10
+    assert {r.term for r in report["top_terms"].collect()} >= {"Record", "profit"}
+    assert tuple(refresh_report(spark, target)["kpis"].first())[:3] == (17, 8, 9)
+
+
+def test_report_of_a_missing_target(spark, scratch):
+    report = refresh_report(spark, _fresh(scratch, "none"))
+    assert tuple(report["kpis"].first()) == (0, 0, 0, "0.0%", "0.0%")
+    assert report["series"].count() == 0 and report["latest"].count() == 0
