@@ -13,6 +13,19 @@ TRAINING_CLASSES = (NEGATIVE, POSITIVE)
 # Key-range buckets per class used to find each class's cut without
 # sending a class through one task.
 _CUT_BUCKETS = 4096
+# Largest number of distinct classes whose per-class tables are broadcast.
+# Beyond it the class key has enough values for a shuffle join to spread.
+BROADCAST_CLASSES = 256
+
+
+def _class_side(per_class: DataFrame, n_classes: int) -> DataFrame:
+    """``per_class`` marked for broadcast when the class count is small.
+
+    Joining on a key with a handful of values by shuffling would send each
+    class, however large, through one task; a checked-small side is
+    broadcast instead.
+    """
+    return F.broadcast(per_class) if n_classes <= BROADCAST_CLASSES else per_class
 
 
 def parse_labeled_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -59,7 +72,9 @@ def limit_per_class(df: DataFrame, n: int | Column, by: str = "sentiment", order
     key range is cut into buckets; a small table of rows per bucket and
     running offsets tells which buckets are kept whole and which are
     dropped, and only the one bucket per class that straddles the cut is
-    ranked. No class passes through a single task, however large it is.
+    ranked. No class passes through a single task, however large it is:
+    the per-class and per-bucket tables are broadcast while there are at
+    most ``BROADCAST_CLASSES`` classes (``4096`` buckets each).
     ``n`` may be a Column, such as a scalar subquery.
     """
     limit = n if isinstance(n, Column) else F.lit(int(n))
@@ -71,13 +86,14 @@ def limit_per_class(df: DataFrame, n: int | Column, by: str = "sentiment", order
         .cast("decimal(20,0)")
         .alias("_width"),
     )
-    keyed = df.join(stats, by).withColumn(
+    n_classes = stats.count()
+    keyed = df.join(_class_side(stats, n_classes), by).withColumn(
         "_bucket", F.floor((key - F.col("_lo")) / F.col("_width")).cast("long")
     ).drop("_lo", "_width")
     hist = keyed.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_count"))
     before = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0)))
-    joined = keyed.join(hist.where(F.col("_offset") < limit), [by, "_bucket"])
+    joined = keyed.join(_class_side(hist.where(F.col("_offset") < limit), n_classes), [by, "_bucket"])
     whole = joined.where(F.col("_offset") + F.col("_count") <= limit)
     straddle = joined.where(F.col("_offset") + F.col("_count") > limit)
     rank = Window.partitionBy(by, "_bucket").orderBy(order)
@@ -128,4 +144,4 @@ def index_labels(df: DataFrame, col: str = "sentiment", out: str = "label") -> D
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     ranked = ordered_positions(counts, F.col("_n").desc(), F.col(col).asc(), out="_idx")
     labels = ranked.select(col, F.col("_idx").cast("double").alias(out))
-    return df.join(labels, col)
+    return df.join(_class_side(labels, counts.count()), col)

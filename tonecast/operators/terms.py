@@ -148,6 +148,7 @@ def _phrases(df: DataFrame, stop_terms: DataFrame, threshold: float) -> tuple[Da
     spellings = _fold_spellings(unigram_counts)
     groups = _folded_groups(unigram_counts)
     group_of = spellings.select("sentiment", "_lower", "_group").distinct()
+    # One row per class, and only the two training classes reach here.
     totals = unigram_counts.groupBy("sentiment").agg(F.sum("n").alias("_total"))
     pairs = _folded_groups(_pair_counts(words, stop_terms)).select(
         "sentiment",
@@ -165,7 +166,7 @@ def _phrases(df: DataFrame, stop_terms: DataFrame, threshold: float) -> tuple[Da
     scored = (
         pairs.join(side(1), ["sentiment", "_l1"])
         .join(side(2), ["sentiment", "_l2"])
-        .join(totals, "sentiment")
+        .join(F.broadcast(totals), "sentiment")
         .withColumn("score", phrase_score(F.col("c12"), F.col("c1"), F.col("c2"), F.col("_total")))
         .where(F.col("score") > F.lit(float(threshold)))
     )
