@@ -102,10 +102,14 @@ def limit_per_class(df: DataFrame, n: int | Column, by: str = "sentiment", order
     return whole.drop(*helpers).unionByName(cut.drop(*helpers, "_rn"))
 
 
-def balance_classes(df: DataFrame, order: str = "line_id") -> DataFrame:
-    """Both classes cut to the minority size ``m``: ``2 * m`` rows, duplicates kept."""
+def balance_classes(df: DataFrame, order: str = "line_id", m: int | None = None) -> DataFrame:
+    """Both classes cut to the minority size ``m``: ``2 * m`` rows, duplicates kept.
+
+    ``m`` is counted here unless the caller already knows it.
+    """
     classes = filter_sentiment(df, *TRAINING_CLASSES)
-    m = class_sizes(classes).select("n_minority").scalar()
+    if m is None:
+        m = class_sizes(classes).select("n_minority").scalar()
     return limit_per_class(classes, m, by="sentiment", order=order)
 
 

@@ -118,7 +118,7 @@ def training_rows(lines: DataFrame, order: str = "line_id") -> tuple[DataFrame,
     m = class_sizes(usable).select("n_minority").first()[0]
     if not m:
         raise ValueError("cannot train: one of the classes positive and negative has no usable line")
-    return balance_classes(usable, order=order), int(m)
+    return balance_classes(usable, order=order, m=int(m)), int(m)
 
 
 def train_model(lines: DataFrame, order: str = "line_id", num_features: int = NUM_FEATURES) -> SentimentModel:
