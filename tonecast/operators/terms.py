@@ -6,11 +6,12 @@ phrases by Dunning's log-likelihood ratio become entries of their own, and
 the top entries of each class are weighted against the largest.
 
 All of it is exploded arrays, joins on the vocabulary and aggregates: the
-vocabulary, not the number of headlines, bounds every join after the first
-count, and the counts combine map-side before any shuffle, so a word that
-fills a third of the rows costs no more than any other. Stop words arrive
-as a table and are removed by an anti-join, which the planner broadcasts
-when the table is small.
+vocabulary, not the number of headlines, bounds every join after the one
+count of words and pairs, and the counts combine map-side before any
+shuffle, so a word that fills a third of the rows costs no more than any
+other. Stop words arrive as a table and are removed from the counted
+vocabulary by an anti-join, which the planner broadcasts when the table is
+small.
 """
 
 from __future__ import annotations
@@ -55,12 +56,47 @@ def _drop_stop(df: DataFrame, stop_terms: DataFrame, word: Column) -> DataFrame:
     return df.join(stop, F.lower(word) == stop["_stop"], "left_anti")
 
 
-def term_counts(df: DataFrame, stop_terms: DataFrame) -> DataFrame:
-    """``sentiment, term, n``: occurrences of each word spelling per class, stop words out."""
-    words = headline_words(df).select("sentiment", F.explode("words").alias("term"))
-    return _drop_stop(words, stop_terms, F.col("term")).groupBy("sentiment", "term").agg(
+def word_and_pair_counts(df: DataFrame, stop_terms: DataFrame, pairs: bool = True) -> DataFrame:
+    """``sentiment, w1, w2, n``: occurrences per class of each word spelling
+    (``w2`` null) and, with ``pairs``, of each adjacent pair of words within
+    one headline.
+
+    Words and pairs are counted in one pass with one map-side-combined
+    shuffle. Pairs are formed before stop words go; stop words are then
+    removed from the counted vocabulary, which gives the same counts as
+    removing them from every occurrence at a fraction of the rows.
+    """
+    words = headline_words(df)
+    entries = F.transform("words", lambda w: F.struct(w.alias("w1"), F.lit(None).cast("string").alias("w2")))
+    if pairs:
+        size = F.size("words")
+        adjacent = F.zip_with(
+            F.col("words"),
+            F.slice("words", 2, F.greatest(size, F.lit(1))),
+            lambda a, b: F.struct(a.alias("w1"), b.alias("w2")),
+        )
+        entries = F.concat(entries, F.filter(adjacent, lambda p: p["w2"].isNotNull()))
+    exploded = words.select("sentiment", F.explode(entries).alias("e"))
+    counts = exploded.groupBy("sentiment", F.col("e.w1").alias("w1"), F.col("e.w2").alias("w2")).agg(
         F.count(F.lit(1)).alias("n")
     )
+    kept = _drop_stop(counts, stop_terms, F.col("w1"))
+    return _drop_stop(kept, stop_terms, F.col("w2")) if pairs else kept
+
+
+def _unigrams(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("w2").isNull()).select("sentiment", F.col("w1").alias("term"), "n")
+
+
+def _bigrams(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("w2").isNotNull()).select(
+        "sentiment", F.concat_ws(" ", "w1", "w2").alias("term"), "n"
+    )
+
+
+def term_counts(df: DataFrame, stop_terms: DataFrame) -> DataFrame:
+    """``sentiment, term, n``: occurrences of each word spelling per class, stop words out."""
+    return _unigrams(word_and_pair_counts(df, stop_terms, pairs=False))
 
 
 def _fold_spellings(counts: DataFrame) -> DataFrame:
@@ -103,21 +139,6 @@ def fold_term_variants(counts: DataFrame) -> DataFrame:
     return _folded_groups(counts).select("sentiment", "term", "n")
 
 
-def _pair_counts(words: DataFrame, stop_terms: DataFrame) -> DataFrame:
-    """``sentiment, term, n`` for adjacent word pairs within a headline, as
-    ``"w1 w2"``, neither word a stop word."""
-    n = F.size("words")
-    pairs = F.zip_with(
-        F.col("words"),
-        F.slice("words", 2, F.greatest(n, F.lit(1))),
-        lambda a, b: F.struct(a.alias("w1"), b.alias("w2")),
-    )
-    exploded = words.select("sentiment", F.explode(F.filter(pairs, lambda p: p["w2"].isNotNull())).alias("p"))
-    flat = exploded.select("sentiment", F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
-    kept = _drop_stop(_drop_stop(flat, stop_terms, F.col("w1")), stop_terms, F.col("w2"))
-    return kept.groupBy("sentiment", F.concat_ws(" ", "w1", "w2").alias("term")).agg(F.count(F.lit(1)).alias("n"))
-
-
 def _xlogy(k: Column, x: Column) -> Column:
     return k * F.log(F.greatest(x, F.lit(_LOG_FLOOR)))
 
@@ -142,15 +163,17 @@ def phrase_score(c12: Column, c1: Column, c2: Column, total: Column) -> Column:
 
 def _phrases(df: DataFrame, stop_terms: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Folded word groups and the scored phrases with the groups of their words."""
-    words = headline_words(df)
-    unigram_counts = _drop_stop(words.select("sentiment", F.explode("words").alias("term")), stop_terms, F.col("term"))
-    unigram_counts = unigram_counts.groupBy("sentiment", "term").agg(F.count(F.lit(1)).alias("n"))
+    # Every later step reads this vocabulary-sized table, some several
+    # times; it is written once to the shared checkpoint folder instead of
+    # recounting the headlines for each reader.
+    counts = word_and_pair_counts(df, stop_terms).checkpoint()
+    unigram_counts = _unigrams(counts)
     spellings = _fold_spellings(unigram_counts)
     groups = _folded_groups(unigram_counts)
     group_of = spellings.select("sentiment", "_lower", "_group").distinct()
     # One row per class, and only the two training classes reach here.
     totals = unigram_counts.groupBy("sentiment").agg(F.sum("n").alias("_total"))
-    pairs = _folded_groups(_pair_counts(words, stop_terms)).select(
+    pairs = _folded_groups(_bigrams(counts)).select(
         "sentiment",
         "term",
         F.col("n").alias("c12"),
@@ -174,7 +197,11 @@ def _phrases(df: DataFrame, stop_terms: DataFrame, threshold: float) -> tuple[Da
 
 
 def collocations(df: DataFrame, stop_terms: DataFrame, threshold: float = PHRASE_THRESHOLD) -> DataFrame:
-    """``sentiment, term, n, score``: folded word pairs scoring above ``threshold``."""
+    """``sentiment, term, n, score``: folded word pairs scoring above ``threshold``.
+
+    The word and pair counts are checkpointed, so the session needs a
+    checkpoint folder (``spark.checkpoint.dir``) that every executor reaches.
+    """
     return _phrases(df, stop_terms, threshold)[1].select("sentiment", "term", "n", "score")
 
 
