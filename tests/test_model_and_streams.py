@@ -8,6 +8,7 @@ the wiring from parsing to decoding, not accuracy on real news.
 from __future__ import annotations
 
 import random
+from collections import Counter
 import tempfile
 import uuid
 from datetime import timedelta
@@ -16,9 +17,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tonecast.operators.model import SentimentModel, fitted_classes, train_model
+from tonecast.operators.reports import net_sentiment, sentiment_kpis
 from tonecast.plans.report import refresh_report
+from tonecast.sources.landing import read_landed_lines
 from tonecast.sources.tables import read_results
-from tonecast.streaming.jobs import run_to_end, score_stream, stamp_arrival, write_scored_stream
+from tonecast.streaming.aggregates import (
+    read_stream_kpis,
+    read_stream_net_sentiment,
+    start_stream_kpis,
+    start_stream_net_sentiment,
+)
+from tonecast.streaming.jobs import (
+    run_to_end,
+    score_stream,
+    stamp_arrival,
+    start_feed_landing,
+    write_scored_stream,
+)
 
 GOOD = ["gains", "rally", "record", "profit", "surge", "beats", "upgrade", "growth"]
 BAD = ["loss", "slump", "cuts", "plunge", "lawsuit", "misses", "downgrade", "layoffs"]
@@ -161,3 +176,46 @@ def test_report_of_a_missing_target(spark, scratch):
     report = refresh_report(spark, _fresh(scratch, "none"))
     assert tuple(report["kpis"].first()) == (0, 0, 0, "0.0%", "0.0%")
     assert report["series"].count() == 0 and report["latest"].count() == 0
+
+
+def test_feed_landing_restart_lands_each_title_once(spark, scratch):
+    # Poll responses made up for the test.
+    schema = "poll_id long, http_status int, body string"
+    source, landing, checkpoint = _fresh(scratch, "polls"), _fresh(scratch, "landing"), _fresh(scratch, "ckpt")
+    first = [(1, 200, '{"articles": [{"title": "Alpha up"}, {"title": ""}, {"title": "Beta\\r\\nGamma"}]}'), (2, 503, "{}")]
+    second = [(3, 200, '{"articles": [{"title": "Alpha up"}, {"title": null}, {"title": "Delta down\\n"}]}'), (4, 200, "not json")]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(source)
+
+    def run() -> None:
+        polls = spark.readStream.schema(schema).parquet(source)
+        run_to_end(start_feed_landing(polls, landing, checkpoint))
+
+    run()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(source)
+    run()
+    run()
+    got = Counter(r.value for r in read_landed_lines(spark, landing).collect())
+    assert got == Counter(["Alpha up", "Beta", "Gamma", "Alpha up", "Delta down"])
+
+
+def test_streaming_aggregates_restart_without_double_counting(spark, scratch):
+    schema = "timestamp timestamp, value string, sentiment string"
+    base = spark.sql("SELECT TIMESTAMP'2024-05-01 10:00:00' AS t").first().t
+    parts = [
+        [(base + timedelta(seconds=15 * i), f"h{i}", ["positive", "negative", "unknown"][i % 3]) for i in range(12)],
+        # Late rows: older than everything already seen.
+        [(base - timedelta(minutes=5), "late", "positive"), (base + timedelta(seconds=1), "late", "negative")],
+        [(base + timedelta(minutes=30), "new", "positive")] * 3,
+    ]
+    source = _fresh(scratch, "scored")
+    kpi_target, kpi_ckpt = _fresh(scratch, "kpis"), _fresh(scratch, "ckpt")
+    net_target, net_ckpt = _fresh(scratch, "net"), _fresh(scratch, "ckpt")
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        run_to_end(start_stream_kpis(stream, kpi_target, kpi_ckpt))
+        run_to_end(start_stream_net_sentiment(spark.readStream.schema(schema).parquet(source), net_target, net_ckpt))
+    table = spark.read.parquet(source)
+    assert tuple(read_stream_kpis(spark, kpi_target).first()) == tuple(sentiment_kpis(table).first())
+    want = sorted(map(tuple, net_sentiment(table).collect()))
+    assert sorted(map(tuple, read_stream_net_sentiment(spark, net_target).collect())) == want
