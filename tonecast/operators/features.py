@@ -39,6 +39,13 @@ def hashing_tf(input_col: str = "words", output_col: str = "rawFeatures", num_fe
     return HashingTF(inputCol=input_col, outputCol=output_col, numFeatures=num_features, binary=False)
 
 
+def hashed_term_frequencies(
+    df: DataFrame, words_col: str = "words", out: str = "rawFeatures", num_features: int = NUM_FEATURES
+) -> DataFrame:
+    """Add ``out``, the sparse vector of token counts in ``num_features`` buckets."""
+    return hashing_tf(words_col, out, num_features).transform(df)
+
+
 def vector_entries(df: DataFrame, vector_col: str, index_col: str = "bucket", value_col: str = "n") -> DataFrame:
     """One row per stored entry of a vector column, with ``index_col`` and ``value_col``.
 
@@ -60,7 +67,7 @@ def term_frequency_rows(
     df: DataFrame, key: str, text_col: str = "value", num_features: int = NUM_FEATURES
 ) -> DataFrame:
     """``key, bucket, n``: tokens of each row's cleaned text per hashed bucket."""
-    feats = hashing_tf(num_features=num_features).transform(tokenize(add_cleaned_text(df.select(key, text_col), text_col)))
+    feats = hashed_term_frequencies(tokenize(add_cleaned_text(df.select(key, text_col), text_col)), num_features=num_features)
     rows = vector_entries(feats.select(key, "rawFeatures"), "rawFeatures")
     return rows.select(key, F.col("bucket").cast("int"), F.col("n").cast("long"))
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, StringIndexer, StringIndexerModel, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,30 +81,39 @@ def with_cleaned_text(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn(_CLEANED_OR_EMPTY, F.coalesce(clean_text(text_col), F.lit("")))
 
 
-def classifier_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 100) -> Pipeline:
-    """Label indexer, tokenizer, hashed counts, IDF and logistic regression.
+def logistic_regression(max_iter: int = 100) -> LogisticRegression:
+    """Unregularised binary logistic regression over ``features`` and ``label``.
 
-    The regression is unregularised with the library's defaults for
-    tolerance, intercept and standardisation; class 1 wins when its
-    probability exceeds 0.5.
+    The library's defaults for tolerance, intercept and standardisation;
+    class 1 wins when its probability exceeds 0.5.
     """
+    return LogisticRegression(
+        featuresCol="features",
+        labelCol="label",
+        maxIter=max_iter,
+        regParam=0.0,
+        elasticNetParam=0.0,
+        tol=1e-6,
+        fitIntercept=True,
+        standardization=True,
+        threshold=0.5,
+    )
+
+
+def fit_classifier(df: DataFrame, max_iter: int = 100) -> LogisticRegressionModel:
+    """Fit the regression alone on rows that already hold ``features`` and ``label``."""
+    return logistic_regression(max_iter).fit(df)
+
+
+def classifier_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 100) -> Pipeline:
+    """Label indexer, tokenizer, hashed counts, IDF and logistic regression."""
     return Pipeline(
         stages=[
             label_indexer(),
             Tokenizer(inputCol=_CLEANED_OR_EMPTY, outputCol="words"),
             hashing_tf("words", "rawFeatures", num_features),
             IDF(inputCol="rawFeatures", outputCol="features", minDocFreq=0),
-            LogisticRegression(
-                featuresCol="features",
-                labelCol="label",
-                maxIter=max_iter,
-                regParam=0.0,
-                elasticNetParam=0.0,
-                tol=1e-6,
-                fitIntercept=True,
-                standardization=True,
-                threshold=0.5,
-            ),
+            logistic_regression(max_iter),
         ]
     )
 

@@ -36,6 +36,7 @@ from tonecast.streaming.jobs import (
     read_headline_stream,
     run_to_end,
     score_stream,
+    select_results,
     stamp_arrival,
     start_feed_landing,
     write_scored_stream,
@@ -312,9 +313,8 @@ def batch_positive_share_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_results_job(spark: SparkSession, folder: str) -> DataFrame:
     outputs = _table(spark, folder, "model_outputs")
-    return outputs.select(
-        "row_id", F.col("scored_at").alias("timestamp"), "value", decode_prediction("prediction").alias("sentiment")
-    )
+    decoded = outputs.withColumn("timestamp", F.col("scored_at")).withColumn("sentiment", decode_prediction("prediction"))
+    return select_results(decoded, keep=("row_id",))
 
 
 def decode_prediction_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,12 +61,13 @@ def score_stream(
     """
     stamped = stamp_arrival(df, time_col)
     scored = predict_sentiment(stamped, model, text_col)
-    return scored.select(
-        *keep,
-        "timestamp",
-        F.col(text_col).alias("value"),
-        decoded_sentiment(model).alias("sentiment"),
-    )
+    return select_results(scored.withColumn("sentiment", decoded_sentiment(model)), keep, text_col)
+
+
+def select_results(df: DataFrame, keep: Sequence[str] = (), text_col: str = "value") -> DataFrame:
+    """``keep..., timestamp, value, sentiment``: the caller's key, the time, the
+    raw headline and the decoded label; features and probabilities go."""
+    return df.select(*keep, "timestamp", F.col(text_col).alias("value"), "sentiment")
 
 
 def write_scored_stream(
