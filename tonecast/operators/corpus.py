@@ -18,14 +18,20 @@ _CUT_BUCKETS = 4096
 BROADCAST_CLASSES = 256
 
 
-def _class_side(per_class: DataFrame, n_classes: int) -> DataFrame:
-    """``per_class`` marked for broadcast when the class count is small.
+def _small_class_table(per_class: DataFrame) -> DataFrame | None:
+    """``per_class`` as a broadcast table of its rows when it has at most
+    ``BROADCAST_CLASSES`` of them, else ``None``.
 
+    At most ``BROADCAST_CLASSES + 1`` rows are read, so the check costs one
+    pass of the aggregate and the join then uses the rows already fetched.
     Joining on a key with a handful of values by shuffling would send each
     class, however large, through one task; a checked-small side is
     broadcast instead.
     """
-    return F.broadcast(per_class) if n_classes <= BROADCAST_CLASSES else per_class
+    rows = per_class.limit(BROADCAST_CLASSES + 1).collect()
+    if len(rows) > BROADCAST_CLASSES:
+        return None
+    return F.broadcast(per_class.sparkSession.createDataFrame(rows, per_class.schema))
 
 
 def parse_labeled_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -86,14 +92,17 @@ def limit_per_class(df: DataFrame, n: int | Column, by: str = "sentiment", order
         .cast("decimal(20,0)")
         .alias("_width"),
     )
-    n_classes = stats.count()
-    keyed = df.join(_class_side(stats, n_classes), by).withColumn(
+    small_stats = _small_class_table(stats)
+    keyed = df.join(stats if small_stats is None else small_stats, by).withColumn(
         "_bucket", F.floor((key - F.col("_lo")) / F.col("_width")).cast("long")
     ).drop("_lo", "_width")
     hist = keyed.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_count"))
     before = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0)))
-    joined = keyed.join(_class_side(hist.where(F.col("_offset") < limit), n_classes), [by, "_bucket"])
+    kept_buckets = hist.where(F.col("_offset") < limit)
+    if small_stats is not None:
+        kept_buckets = F.broadcast(kept_buckets)
+    joined = keyed.join(kept_buckets, [by, "_bucket"])
     whole = joined.where(F.col("_offset") + F.col("_count") <= limit)
     straddle = joined.where(F.col("_offset") + F.col("_count") > limit)
     rank = Window.partitionBy(by, "_bucket").orderBy(order)
@@ -148,4 +157,5 @@ def index_labels(df: DataFrame, col: str = "sentiment", out: str = "label") -> D
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     ranked = ordered_positions(counts, F.col("_n").desc(), F.col(col).asc(), out="_idx")
     labels = ranked.select(col, F.col("_idx").cast("double").alias(out))
-    return df.join(_class_side(labels, counts.count()), col)
+    small = _small_class_table(labels)
+    return df.join(labels if small is None else small, col)
