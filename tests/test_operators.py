@@ -124,6 +124,19 @@ def test_limit_per_class_matches_sorting_each_class(spark, n):
     assert got == _brute_limit(rows, n)
 
 
+@pytest.mark.parametrize("n", [0, 1, 40, 999, 1500, 2600])
+def test_limit_per_class_narrows_clustered_keys(spark, monkeypatch, n):
+    # Tiny rank budget so the cut is found over several levels; the keys
+    # crowd into one corner of a huge range, with outliers at both ends.
+    monkeypatch.setattr(corpus, "MAX_RANKED_ROWS", 5)
+    rnd = random.Random(n + 1)
+    rows = [(k, "negative" if rnd.random() < 0.85 else "positive", f"t{k}") for k in range(3000)]
+    rows += [(-(2**62), "negative", "low"), (2**62, "negative", "high"), (10**15, "positive", "far")]
+    df = spark.createDataFrame(rows, "line_id long, sentiment string, text string").repartition(4)
+    got = sorted(tuple(r) for r in corpus.limit_per_class(df, n).select("line_id", "sentiment", "text").collect())
+    assert got == _brute_limit(rows, n)
+
+
 def test_balance_classes_cuts_both_to_the_minority(spark):
     rows = [(i, "positive" if i % 4 else "negative", f"x{i}") for i in range(200)]
     rows += [(1000 + i, "neutral", "n") for i in range(30)]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 POSITIVE = "positive"
 NEGATIVE = "negative"
@@ -13,6 +16,11 @@ TRAINING_CLASSES = (NEGATIVE, POSITIVE)
 # Key-range buckets per class used to find each class's cut without
 # sending a class through one task.
 _CUT_BUCKETS = 4096
+# Rows of one class that a single task may rank to find that class's cut.
+MAX_RANKED_ROWS = 1_000_000
+# Levels of narrowing a cut can need: each divides a window by 4096, and a
+# 64-bit key range is at most 2**64 wide.
+_MAX_LEVELS = 8
 # Largest number of distinct classes whose per-class tables are broadcast.
 # Beyond it the class key has enough values for a shuffle join to spread.
 BROADCAST_CLASSES = 256
@@ -71,19 +79,101 @@ def class_sizes(df: DataFrame) -> DataFrame:
     ).withColumn("n_minority", F.least("n_positive", "n_negative"))
 
 
-def limit_per_class(df: DataFrame, n: int | Column, by: str = "sentiment", order: str = "line_id") -> DataFrame:
+def limit_per_class(df: DataFrame, n: int, by: str = "sentiment", order: str = "line_id") -> DataFrame:
     """Keep the ``n`` rows with the smallest ``order`` of each ``by`` value.
 
-    ``order`` must be an integer key, unique within a class. Each class's
-    key range is cut into buckets; a small table of rows per bucket and
-    running offsets tells which buckets are kept whole and which are
-    dropped, and only the one bucket per class that straddles the cut is
-    ranked. No class passes through a single task, however large it is:
-    the per-class and per-bucket tables are broadcast while there are at
-    most ``BROADCAST_CLASSES`` classes (``4096`` buckets each).
-    ``n`` may be a Column, such as a scalar subquery.
+    ``order`` must be an integer key, unique within a class. For each class
+    the key range is narrowed, level by level, to a window that holds the
+    cut: the window is split into ``4096`` buckets, a count per bucket
+    tells which buckets lie wholly below the cut, and the window shrinks to
+    the one bucket that straddles it. Once that bucket holds at most
+    ``MAX_RANKED_ROWS`` rows, every row below the window is kept and only
+    the window's rows are ranked. No class passes through a single task,
+    however its keys cluster; 64-bit keys need at most six levels, and each
+    level reads only the rows inside the current windows.
     """
-    limit = n if isinstance(n, Column) else F.lit(int(n))
+    n = int(n)
+    stats = df.groupBy(by).agg(
+        F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_rows")
+    )
+    rows = stats.limit(BROADCAST_CLASSES + 1).collect()
+    if len(rows) > BROADCAST_CLASSES:
+        return _limit_by_bucket_table(df, n, by, order)
+    spark = df.sparkSession
+    key = F.col(order).cast("decimal(20,0)")
+    # Per class: [lo, hi] is the window holding the cut and take the rows
+    # still wanted from it; every row with a key below lo is kept.
+    windows = {r[by]: (int(r["_lo"]), int(r["_hi"]), min(n, int(r["_rows"])), int(r["_rows"])) for r in rows}
+    for _ in range(_MAX_LEVELS):
+        active = {
+            c: (lo, hi, take)
+            for c, (lo, hi, take, count) in windows.items()
+            if 0 < take < count and count > MAX_RANKED_ROWS and hi > lo
+        }
+        if not active:
+            break
+        table = spark.createDataFrame(
+            [(c, Decimal(lo), Decimal(hi), Decimal((hi - lo) // _CUT_BUCKETS + 1)) for c, (lo, hi, _) in active.items()],
+            StructType(
+                [
+                    StructField(by, stats.schema[by].dataType),
+                    StructField("_lo", DecimalType(20, 0)),
+                    StructField("_hi", DecimalType(20, 0)),
+                    StructField("_width", DecimalType(20, 0)),
+                ]
+            ),
+        )
+        inside = df.join(F.broadcast(table), by).where(key.between(F.col("_lo"), F.col("_hi")))
+        hist = (
+            inside.groupBy(by, F.floor((key - F.col("_lo")) / F.col("_width")).cast("long").alias("_bucket"))
+            .agg(F.count(F.lit(1)).alias("_count"))
+            .collect()
+        )
+        buckets: dict = {}
+        for h in hist:
+            buckets.setdefault(h[by], []).append((h["_bucket"], h["_count"]))
+        for c, (lo, hi, take) in active.items():
+            width = (hi - lo) // _CUT_BUCKETS + 1
+            offset = 0
+            for b, count in sorted(buckets.get(c, [])):
+                if offset + count >= take:
+                    new_lo = lo + b * width
+                    windows[c] = (new_lo, min(hi, new_lo + width - 1), take - offset, count)
+                    break
+                offset += count
+            else:
+                raise RuntimeError(f"the rows of class {c!r} changed while its cut was being found")
+    else:
+        raise RuntimeError("the cut was not found within the expected number of levels")
+    # A window whose rows are all wanted is kept whole instead of ranked.
+    final = {
+        c: (hi + 1, hi, 0) if take == count else (lo, hi, take) for c, (lo, hi, take, count) in windows.items()
+    }
+    cuts = spark.createDataFrame(
+        [(c, Decimal(lo), Decimal(hi), take) for c, (lo, hi, take) in final.items()],
+        StructType(
+            [
+                StructField(by, stats.schema[by].dataType),
+                StructField("_lo", DecimalType(20, 0)),
+                StructField("_hi", DecimalType(20, 0)),
+                StructField("_take", LongType()),
+            ]
+        ),
+    )
+    keyed = df.join(F.broadcast(cuts), by)
+    below = keyed.where(key < F.col("_lo"))
+    window = keyed.where(key.between(F.col("_lo"), F.col("_hi")) & (F.col("_take") > 0))
+    ranked = window.withColumn("_rn", F.row_number().over(Window.partitionBy(by).orderBy(order)))
+    cut = ranked.where(F.col("_rn") <= F.col("_take")).drop("_rn")
+    helpers = ["_lo", "_hi", "_take"]
+    return below.drop(*helpers).unionByName(cut.drop(*helpers))
+
+
+def _limit_by_bucket_table(df: DataFrame, n: int, by: str, order: str) -> DataFrame:
+    """``limit_per_class`` for many classes: one level of key-range buckets
+    per class, with the bucket table joined by shuffle on class and bucket.
+    With this many classes each class is a small share of the rows."""
+    limit = F.lit(int(n))
     key = F.col(order).cast("decimal(20,0)")
     stats = df.groupBy(by).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi")).select(
         by,
@@ -92,17 +182,13 @@ def limit_per_class(df: DataFrame, n: int | Column, by: str = "sentiment", order
         .cast("decimal(20,0)")
         .alias("_width"),
     )
-    small_stats = _small_class_table(stats)
-    keyed = df.join(stats if small_stats is None else small_stats, by).withColumn(
+    keyed = df.join(stats, by).withColumn(
         "_bucket", F.floor((key - F.col("_lo")) / F.col("_width")).cast("long")
     ).drop("_lo", "_width")
     hist = keyed.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_count"))
     before = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0)))
-    kept_buckets = hist.where(F.col("_offset") < limit)
-    if small_stats is not None:
-        kept_buckets = F.broadcast(kept_buckets)
-    joined = keyed.join(kept_buckets, [by, "_bucket"])
+    joined = keyed.join(hist.where(F.col("_offset") < limit), [by, "_bucket"])
     whole = joined.where(F.col("_offset") + F.col("_count") <= limit)
     straddle = joined.where(F.col("_offset") + F.col("_count") > limit)
     rank = Window.partitionBy(by, "_bucket").orderBy(order)
@@ -118,7 +204,7 @@ def balance_classes(df: DataFrame, order: str = "line_id", m: int | None = None)
     """
     classes = filter_sentiment(df, *TRAINING_CLASSES)
     if m is None:
-        m = class_sizes(classes).select("n_minority").scalar()
+        m = class_sizes(classes).first()["n_minority"]
     return limit_per_class(classes, m, by="sentiment", order=order)
 
 
