@@ -15,6 +15,7 @@ from pyspark.ml.feature import HashingTF
 from tonecast.functions.columns import clean_text, decode_prediction, format_percent
 from tonecast.operators import corpus, features, reports
 from tonecast.sources.feeds import drop_empty_headlines, extract_headlines, failed_feed_polls
+from tonecast.session import shared_checkpoints
 
 
 def test_parse_splits_at_first_comma_only(spark):
@@ -223,3 +224,10 @@ def test_latest_headlines_break_ties_by_text(spark):
     got = [(r.timestamp, r.value) for r in reports.latest_headlines(df).collect()]
     want = sorted(rows, key=lambda r: (-r[0].timestamp(), r[1] is not None, r[1] or "", r[2]))[:10]
     assert got == [(r[0], r[1]) for r in want]
+
+
+def test_shared_checkpoints_keeps_the_context_folder(spark):
+    before = spark.sparkContext.getCheckpointDir()
+    assert before
+    assert shared_checkpoints(spark) == before
+    assert spark.sparkContext.getCheckpointDir() == before

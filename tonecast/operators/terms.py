@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonecast.operators.corpus import TRAINING_CLASSES
+from tonecast.session import shared_checkpoints
 
 # A word: a Unicode letter, digit or underscore, then any of those or the
 # ASCII apostrophe. Everything else, curly quotes included, separates words.
@@ -166,6 +167,7 @@ def _phrases(df: DataFrame, stop_terms: DataFrame, threshold: float) -> tuple[Da
     # Every later step reads this vocabulary-sized table, some several
     # times; it is written once to the shared checkpoint folder instead of
     # recounting the headlines for each reader.
+    shared_checkpoints(df.sparkSession)
     counts = word_and_pair_counts(df, stop_terms).checkpoint()
     unigram_counts = _unigrams(counts)
     spellings = _fold_spellings(unigram_counts)

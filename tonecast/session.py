@@ -33,3 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one run of ``job``."""
     return f"{checkpoint_root(spark)}/tonecast/{job}/{uuid.uuid4().hex}"
+
+
+def shared_checkpoints(spark: SparkSession) -> str:
+    """The folder ``DataFrame.checkpoint`` writes to, made the session's shared one.
+
+    A folder named in the session's settings after the context started is
+    not seen by the context, so it is handed over here; a folder the
+    context already has is kept.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(spark))
+    return context.getCheckpointDir()
