@@ -3,7 +3,8 @@ stream checkpoints and fitted models.
 
 All of them live under the shared folder the session names in
 ``spark.checkpoint.dir``, so that every executor and a restarted driver see
-the same files.
+the same files. A session that names none uses its warehouse folder, which
+executors share as well.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints."""
+    """The shared folder named by the session for checkpoints, else one in its warehouse."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         try:
@@ -24,9 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; name a folder that every executor can reach"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return root.rstrip("/")
 
 
