@@ -102,9 +102,11 @@ def tokenised_pieces(
     docs: DataFrame, tokenizer: str, capacity: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False
 ) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, row``, and ``ids`` if asked for."""
-    schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType)])
-    schema = schema.add("piece", "int").add("start", "long").add("length", "long").add("ids_crc32", "long")
-    schema = schema.add("ids", "array<int>") if with_ids else schema
+    schema = T.StructType().add("doc_id", docs.schema[id_col].dataType).add("piece", T.IntegerType())
+    for name in ("start", "length", "ids_crc32"):
+        schema = schema.add(name, T.LongType())
+    if with_ids:
+        schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(tokenizer).token_bytes
