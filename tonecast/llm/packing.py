@@ -28,14 +28,15 @@ from pyspark.sql import types as T
 from tonecast.llm.tables import stored
 
 # Distinct words whose token ids a worker remembers.
-_REMEMBERED = 600_000
+_REMEMBERED = 1_000_000
 _END = b"\0\0\0\0"
 # Capitals whose lower case depends on their place or is more than one letter.
 _UNUSUAL = {"\u03a3", "\u0130"}
 
 
-class WordTokenizer:
-    """Tokenises texts word by word and remembers the words.
+class WordTokenizer(dict):
+    """Token ids of words, worked out on first use, as little-endian unsigned
+    32-bit numbers.
 
     For tokenizers that lower-case, drop white space, never join characters
     across it and split letters from punctuation.
@@ -47,50 +48,35 @@ class WordTokenizer:
 
         self.whole = Tokenizer.from_file(path)
         self.whole.encode_special_tokens = True
-        self.model = self.whole.model
+        self.letters = self.whole.model.tokenize
+        self.ids = [i.to_bytes(4, "little") for i in range(self.whole.get_vocab_size())]
         # The printable stand-in of each byte, as the byte-level model spells it.
         spell = ByteLevel(add_prefix_space=False, use_regex=False)
         high = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, 0x800)}
         self.bytes = {b: s for c, x in high.items() for b, s in zip(chr(c).encode(), x, strict=True)}
-        self.known: dict[str, bytes] = {"": b""}
 
-    def _word(self, word: str) -> bytes:
-        """Ids of one word; letters of the common alphabets go straight to the model."""
-        letters = word.rstrip(".,")
-        if letters.isalpha() and max(letters) < "\u0530" and not _UNUSUAL & set(letters):
-            if len(letters) < len(word):
-                tail = word[len(letters) :]
-                return self._seen(letters) + self._seen(tail)
-            if letters != letters.lower():
-                return self._seen(letters.lower())
-            if letters.isascii():
-                return self._ids(self.model.tokenize(letters))
-            if unicodedata.is_normalized("NFC", letters):
-                spelt = letters.encode().decode("latin-1").translate(self.bytes)
-                return self._ids(self.model.tokenize(spelt))
-        return np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    @staticmethod
-    def _ids(tokens: list) -> bytes:
-        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
-
-    def _seen(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            found = self.known[word] = self._word(word)
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = self._ids_of(word)
         return found
 
+    def _ids_of(self, word: str) -> bytes:
+        """Letters of the common alphabets go straight to the model."""
+        letters = word.rstrip(".,")
+        if letters.isalpha() and max(letters) < "\u0530" and _UNUSUAL.isdisjoint(letters):
+            lower = letters.lower()
+            if lower != word:
+                return self[lower] + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
+            if not word.isascii() and unicodedata.is_normalized("NFC", word):
+                word = word.encode().decode("latin-1").translate(self.bytes)
+            if word.isascii() or word != lower:
+                return b"".join([self.ids[t.id] for t in self.letters(word)])
+        return b"".join([self.ids[i] for i in self.whole.encode(word, add_special_tokens=False).ids])
+
     def token_bytes(self, text: str) -> bytes:
-        """Token ids of ``text`` as little-endian unsigned 32-bit numbers, then id 0."""
-        words = text.replace("\n", " ").split(" ")
-        if len(self.known) > _REMEMBERED:
-            self.known = {"": b""}
-        try:
-            return b"".join(map(self.known.__getitem__, words)) + _END
-        except KeyError:
-            for word in [w for w in words if w not in self.known]:
-                self._seen(word)
-            return b"".join(map(self.known.__getitem__, words)) + _END
+        """Token ids of ``text``, then id 0."""
+        if len(self) > _REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + _END
 
 
 @functools.cache
