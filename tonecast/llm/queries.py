@@ -8,20 +8,27 @@ turn, role, text``), works on the whole table and returns its full result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonecast.llm.chat_format import chat_texts
 from tonecast.llm.decontaminate import contamination
 from tonecast.llm.exact_dedup import exact_duplicates
 from tonecast.llm.language_id import LanguageFilter, fit_language_filter, identify_languages
+from tonecast.llm.licence_scan import licences
 from tonecast.llm.packing import pack
+from tonecast.llm.quality import fit_quality_model, score_quality
+from tonecast.llm.secret_scan import secrets
 from tonecast.llm.simhash import near_duplicates
+from tonecast.llm.surrogates import with_surrogates
 from tonecast.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
 VOCABULARY = "word_bpe_49k.json"
+GOOD_SCORE = 0.7
 
 
 def vocabulary_path() -> str:
@@ -66,3 +73,37 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = identify_languages(docs, fitted_languages(spark, folder))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace personal data in every document.
+
+    The key comes from the environment variable ``SURROGATE_KEY``; without
+    one it is drawn anew, and surrogates then differ from run to run.
+    """
+    key = os.environ.get("SURROGATE_KEY", "").encode() or os.urandom(32)
+    return with_surrogates(read_table(spark, folder, "documents"), hashlib.sha256(key).digest())
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Recognise the licence sentences of every document."""
+    return licences(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document; 0.7 and more counts as good."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = fit_quality_model(docs, labels.where(~held_out(labels["doc_id"])))
+    scored = score_quality(docs, model)
+    good = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", good)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find keys, tokens and other random strings in every document."""
+    return secrets(read_table(spark, folder, "documents"))
+
+
+def longest_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Render the conversations that are not the beginning of a longer one."""
+    return chat_texts(read_table(spark, folder, "conversations"))
