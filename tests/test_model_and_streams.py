@@ -8,6 +8,7 @@ the wiring from parsing to decoding, not accuracy on real news.
 from __future__ import annotations
 
 import random
+from pathlib import Path
 from collections import Counter
 import tempfile
 import uuid
@@ -94,7 +95,8 @@ def test_training_fails_without_one_class(spark):
 def test_saved_model_scores_the_same(spark, model, scratch):
     path = _fresh(scratch, "model")
     model.save(path)
-    again = SentimentModel.load(path, model.n_rows)
+    again = SentimentModel.load(path)
+    assert again.n_rows == model.n_rows
     df = spark.createDataFrame([(1, "record profit"), (2, "layoffs and lawsuit"), (3, ""), (4, None)], "id long, value string")
     a = {r.id: r.sentiment for r in score_stream(df, model, keep=("id",)).collect()}
     b = {r.id: r.sentiment for r in score_stream(df, again, keep=("id",)).collect()}
@@ -164,18 +166,24 @@ def test_report_snapshot_ignores_rows_appended_after_it(spark, scratch):
     stop = spark.createDataFrame([("the",)], "term string")
     report = refresh_report(spark, target, stop)
     spark.createDataFrame([(base, "late", "negative")] * 5, schema).write.mode("append").parquet(target)
-    assert tuple(report["kpis"].first()) == (12, 8, 4, "66.7%", "33.3%")
-    assert sum(r.n for r in report["distribution"].collect()) == 12
-    assert sum(r.net_sentiment for r in report["series"].collect()) == 4
-    assert report["latest"].count() == 10
-    assert {r.term for r in report["top_terms"].collect()} >= {"Record", "profit"}
-    assert tuple(refresh_report(spark, target)["kpis"].first())[:3] == (17, 8, 9)
-
-
-def test_report_of_a_missing_target(spark, scratch):
-    report = refresh_report(spark, _fresh(scratch, "none"))
-    assert tuple(report["kpis"].first()) == (0, 0, 0, "0.0%", "0.0%")
-    assert report["series"].count() == 0 and report["latest"].count() == 0
+    parts = {}
+    for row in report.collect():
+        parts.setdefault(row.part, []).append(row)
+    assert [(r.sentiment, r.n, r.value) for r in parts["kpis"]] == [(None, 12, None), ("positive", 8, "66.7%"), ("negative", 4, "33.3%")]
+    assert sum(r.n for r in parts["distribution"]) == 12
+    assert sum(r.n for r in parts["series"]) == 4
+    assert len(parts["latest"]) == 10
+    assert {r.value for r in parts["terms"]} >= {"Record", "profit"}
+    assert refresh_report(spark, target, stop).where("part = 'kpis' AND sentiment IS NULL").first().n == 17
+
+
+def test_report_before_the_first_commit(spark, scratch):
+    stop = spark.createDataFrame([("the",)], "term string")
+    missing, started = _fresh(scratch, "none"), _fresh(scratch, "started")
+    Path(started, "_spark_metadata").mkdir(parents=True)
+    for target in (missing, started):
+        rows = refresh_report(spark, target, stop).collect()
+        assert [(r.part, r.n, r.value) for r in rows] == [("kpis", 0, None), ("kpis", 0, "0.0%"), ("kpis", 0, "0.0%")]
 
 
 def test_feed_landing_restart_lands_each_title_once(spark, scratch):

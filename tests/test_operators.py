@@ -126,10 +126,8 @@ def test_limit_per_class_matches_sorting_each_class(spark, n):
 
 
 @pytest.mark.parametrize("n", [0, 1, 40, 999, 1500, 2600])
-def test_limit_per_class_narrows_clustered_keys(spark, monkeypatch, n):
-    # Tiny rank budget so the cut is found over several levels; the keys
-    # crowd into one corner of a huge range, with outliers at both ends.
-    monkeypatch.setattr(corpus, "MAX_RANKED_ROWS", 5)
+def test_limit_per_class_narrows_clustered_keys(spark, n):
+    # The keys crowd into one corner of a huge range, with outliers at both ends.
     rnd = random.Random(n + 1)
     rows = [(k, "negative" if rnd.random() < 0.85 else "positive", f"t{k}") for k in range(3000)]
     rows += [(-(2**62), "negative", "low"), (2**62, "negative", "high"), (10**15, "positive", "far")]

@@ -18,6 +18,10 @@ UNKNOWN_LABEL = "unknown"
 _NOT_WORD_OR_SPACE = r"[^\w\s]"
 
 
+# A time zone at the end of a written time.
+_OFFSET = r"\d(Z|[+-]\d\d(:?\d\d)?)$"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -54,6 +58,12 @@ def decode_prediction(c: str | Column, labels: Sequence[str] = DEFAULT_LABELS) -
     return out.otherwise(F.lit(UNKNOWN_LABEL))
 
 
+def _utc_instant(wall: Column) -> Column:
+    """The instant of a zone-less timestamp read in UTC, whatever the session's zone."""
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall))
+
+
 def to_event_time(df: DataFrame, time_col: str, out: str = "event_time") -> DataFrame:
     """Add ``out``, the instant of ``time_col`` as a timestamp read in UTC.
 
@@ -66,9 +76,10 @@ def to_event_time(df: DataFrame, time_col: str, out: str = "event_time") -> Data
     if isinstance(dtype, T.TimestampType):
         expr = c
     elif isinstance(dtype, T.TimestampNTZType):
-        expr = F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone())
+        expr = _utc_instant(c)
     elif isinstance(dtype, (T.LongType, T.IntegerType)):
         expr = F.timestamp_micros(c.cast("long"))
     else:
-        expr = F.to_utc_timestamp(F.to_timestamp_ntz(c.cast("string")).cast("timestamp"), F.current_timezone())
+        text = c.cast("string")
+        expr = F.when(text.rlike(_OFFSET), text.cast("timestamp")).otherwise(_utc_instant(F.to_timestamp_ntz(text)))
     return df.withColumn(out, expr)

@@ -2,44 +2,31 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+
+from tonecast.session import stored
 
 POSITIVE = "positive"
 NEGATIVE = "negative"
 NEUTRAL = "neutral"
 TRAINING_CLASSES = (NEGATIVE, POSITIVE)
 
-# Key-range buckets per class used to find each class's cut without
-# sending a class through one task.
+# Key-range buckets a class's window is split into at each level.
 _CUT_BUCKETS = 4096
-# Rows of one class that a single task may rank to find that class's cut.
-MAX_RANKED_ROWS = 1_000_000
-# Levels of narrowing a cut can need: each divides a window by 4096, and a
-# 64-bit key range is at most 2**64 wide.
-_MAX_LEVELS = 8
-# Largest number of distinct classes whose per-class tables are broadcast.
-# Beyond it the class key has enough values for a shuffle join to spread.
-BROADCAST_CLASSES = 256
-
-
-def _small_class_table(per_class: DataFrame) -> DataFrame | None:
-    """``per_class`` as a broadcast table of its rows when it has at most
-    ``BROADCAST_CLASSES`` of them, else ``None``.
-
-    At most ``BROADCAST_CLASSES + 1`` rows are read, so the check costs one
-    pass of the aggregate and the join then uses the rows already fetched.
-    Joining on a key with a handful of values by shuffling would send each
-    class, however large, through one task; a checked-small side is
-    broadcast instead.
+# Tasks that the rows of one class are dealt over when they meet its values.
+_SPREAD = 32
+
+
+def _with_class_values(df: DataFrame, values: DataFrame, by: str, spread_on: str) -> DataFrame:
+    """``df`` with the columns of ``values``, one row per ``by``, joined on.
+
+    A class may hold most of the rows, so each class's values are repeated
+    and its rows dealt out by a hash of ``spread_on``. A small ``values`` is
+    broadcast by Spark's own size check.
     """
-    rows = per_class.limit(BROADCAST_CLASSES + 1).collect()
-    if len(rows) > BROADCAST_CLASSES:
-        return None
-    return F.broadcast(per_class.sparkSession.createDataFrame(rows, per_class.schema))
+    parts = values.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    return df.withColumn("_part", F.pmod(F.hash(spread_on), F.lit(_SPREAD))).join(parts, [by, "_part"]).drop("_part")
 
 
 def parse_labeled_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -82,119 +69,44 @@ def class_sizes(df: DataFrame) -> DataFrame:
 def limit_per_class(df: DataFrame, n: int, by: str = "sentiment", order: str = "line_id") -> DataFrame:
     """Keep the ``n`` rows with the smallest ``order`` of each ``by`` value.
 
-    ``order`` must be an integer key, unique within a class. For each class
-    the key range is narrowed, level by level, to a window that holds the
-    cut: the window is split into ``4096`` buckets, a count per bucket
-    tells which buckets lie wholly below the cut, and the window shrinks to
-    the one bucket that straddles it. Once that bucket holds at most
-    ``MAX_RANKED_ROWS`` rows, every row below the window is kept and only
-    the window's rows are ranked. No class passes through a single task,
-    however its keys cluster; 64-bit keys need at most six levels, and each
-    level reads only the rows inside the current windows.
+    ``order`` must be an integer key, unique within a class. Each class's key
+    range is split into buckets, a count per bucket tells which one holds the
+    n-th key, and the range shrinks to that bucket until a single key is
+    left: the cut. No rows are ranked or gathered, however the keys cluster;
+    a level divides the range by ``4096``, so 64-bit keys need six at most.
     """
-    n = int(n)
-    stats = df.groupBy(by).agg(
-        F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_rows")
-    )
-    rows = stats.limit(BROADCAST_CLASSES + 1).collect()
-    if len(rows) > BROADCAST_CLASSES:
-        return _limit_by_bucket_table(df, n, by, order)
-    spark = df.sparkSession
     key = F.col(order).cast("decimal(20,0)")
-    # Per class: [lo, hi] is the window holding the cut and take the rows
-    # still wanted from it; every row with a key below lo is kept.
-    windows = {r[by]: (int(r["_lo"]), int(r["_hi"]), min(n, int(r["_rows"])), int(r["_rows"])) for r in rows}
-    for _ in range(_MAX_LEVELS):
-        active = {
-            c: (lo, hi, take)
-            for c, (lo, hi, take, count) in windows.items()
-            if 0 < take < count and count > MAX_RANKED_ROWS and hi > lo
-        }
-        if not active:
-            break
-        table = spark.createDataFrame(
-            [(c, Decimal(lo), Decimal(hi), Decimal((hi - lo) // _CUT_BUCKETS + 1)) for c, (lo, hi, _) in active.items()],
-            StructType(
-                [
-                    StructField(by, stats.schema[by].dataType),
-                    StructField("_lo", DecimalType(20, 0)),
-                    StructField("_hi", DecimalType(20, 0)),
-                    StructField("_width", DecimalType(20, 0)),
-                ]
-            ),
-        )
-        inside = df.join(F.broadcast(table), by).where(key.between(F.col("_lo"), F.col("_hi")))
-        hist = (
-            inside.groupBy(by, F.floor((key - F.col("_lo")) / F.col("_width")).cast("long").alias("_bucket"))
-            .agg(F.count(F.lit(1)).alias("_count"))
-            .collect()
-        )
-        buckets: dict = {}
-        for h in hist:
-            buckets.setdefault(h[by], []).append((h["_bucket"], h["_count"]))
-        for c, (lo, hi, take) in active.items():
-            width = (hi - lo) // _CUT_BUCKETS + 1
-            offset = 0
-            for b, count in sorted(buckets.get(c, [])):
-                if offset + count >= take:
-                    new_lo = lo + b * width
-                    windows[c] = (new_lo, min(hi, new_lo + width - 1), take - offset, count)
-                    break
-                offset += count
-            else:
-                raise RuntimeError(f"the rows of class {c!r} changed while its cut was being found")
-    else:
-        raise RuntimeError("the cut was not found within the expected number of levels")
-    # A window whose rows are all wanted is kept whole instead of ranked.
-    final = {
-        c: (hi + 1, hi, 0) if take == count else (lo, hi, take) for c, (lo, hi, take, count) in windows.items()
-    }
-    cuts = spark.createDataFrame(
-        [(c, Decimal(lo), Decimal(hi), take) for c, (lo, hi, take) in final.items()],
-        StructType(
-            [
-                StructField(by, stats.schema[by].dataType),
-                StructField("_lo", DecimalType(20, 0)),
-                StructField("_hi", DecimalType(20, 0)),
-                StructField("_take", LongType()),
-            ]
-        ),
+    wide = "decimal(20,0)"
+    cuts = df.groupBy(by).agg(
+        F.min(order).cast(wide).alias("_low"), F.max(order).cast(wide).alias("_high"), F.count(F.lit(1)).alias("_rows")
     )
-    keyed = df.join(F.broadcast(cuts), by)
-    below = keyed.where(key < F.col("_lo"))
-    window = keyed.where(key.between(F.col("_lo"), F.col("_hi")) & (F.col("_take") > 0))
-    ranked = window.withColumn("_rn", F.row_number().over(Window.partitionBy(by).orderBy(order)))
-    cut = ranked.where(F.col("_rn") <= F.col("_take")).drop("_rn")
-    helpers = ["_lo", "_hi", "_take"]
-    return below.drop(*helpers).unionByName(cut.drop(*helpers))
-
-
-def _limit_by_bucket_table(df: DataFrame, n: int, by: str, order: str) -> DataFrame:
-    """``limit_per_class`` for many classes: one level of key-range buckets
-    per class, with the bucket table joined by shuffle on class and bucket.
-    With this many classes each class is a small share of the rows."""
-    limit = F.lit(int(n))
-    key = F.col(order).cast("decimal(20,0)")
-    stats = df.groupBy(by).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi")).select(
-        by,
-        F.col("_lo").cast("decimal(20,0)").alias("_lo"),
-        ((F.col("_hi").cast("decimal(20,0)") - F.col("_lo").cast("decimal(20,0)")) / _CUT_BUCKETS + 1)
-        .cast("decimal(20,0)")
-        .alias("_width"),
+    # A class with n rows or fewer is kept up to its last key.
+    whole = F.col("_rows") <= F.lit(int(n))
+    cuts = stored(
+        cuts.where(F.lit(int(n) > 0)).select(
+            by, F.when(whole, F.col("_high")).otherwise(F.col("_low")).alias("_low"), "_high", F.lit(int(n)).cast("long").alias("_take")
+        ),
+        "class_cuts",
     )
-    keyed = df.join(stats, by).withColumn(
-        "_bucket", F.floor((key - F.col("_lo")) / F.col("_width")).cast("long")
-    ).drop("_lo", "_width")
-    hist = keyed.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_count"))
-    before = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0)))
-    joined = keyed.join(hist.where(F.col("_offset") < limit), [by, "_bucket"])
-    whole = joined.where(F.col("_offset") + F.col("_count") <= limit)
-    straddle = joined.where(F.col("_offset") + F.col("_count") > limit)
-    rank = Window.partitionBy(by, "_bucket").orderBy(order)
-    cut = straddle.withColumn("_rn", F.row_number().over(rank)).where(F.col("_offset") + F.col("_rn") <= limit)
-    helpers = ["_bucket", "_count", "_offset"]
-    return whole.drop(*helpers).unionByName(cut.drop(*helpers, "_rn"))
+    while not (open_cuts := cuts.where("_low < _high")).isEmpty():
+        width = F.ceil((F.col("_high") - F.col("_low") + 1) / _CUT_BUCKETS).cast(wide)
+        inside = _with_class_values(df.select(by, order), open_cuts.withColumn("_width", width), by, order).where(
+            key.between(F.col("_low"), F.col("_high"))
+        )
+        bucket = F.floor((key - F.col("_low")) / F.col("_width")).cast("long").alias("_bucket")
+        counts = inside.groupBy(by, "_low", "_high", "_take", "_width", bucket).agg(F.count(F.lit(1)).alias("_count"))
+        upto = F.sum("_count").over(Window.partitionBy(by).orderBy("_bucket"))
+        held = counts.withColumn("_upto", upto).where("_upto >= _take AND _upto - _count < _take")
+        low = F.col("_low") + F.col("_bucket") * F.col("_width")
+        narrowed = held.select(
+            by,
+            low.cast(wide).alias("_low"),
+            F.least(F.col("_high"), low + F.col("_width") - 1).cast(wide).alias("_high"),
+            (F.col("_take") - F.col("_upto") + F.col("_count")).alias("_take"),
+        )
+        cuts = stored(cuts.where("_low >= _high").unionByName(narrowed), "class_cuts")
+    kept = _with_class_values(df, cuts.select(by, F.col("_high").alias("_cut")), by, order)
+    return kept.where(key <= F.col("_cut")).drop("_cut")
 
 
 def balance_classes(df: DataFrame, order: str = "line_id", m: int | None = None) -> DataFrame:
@@ -220,12 +132,14 @@ def rejected_lines(df: DataFrame) -> DataFrame:
 def ordered_positions(df: DataFrame, *order: Column, out: str = "_pos") -> DataFrame:
     """Add ``out``, the zero-based position of each row in a total ``order``.
 
-    The rows are range-partitioned by the sort; each task numbers its own
-    rows, and a table of one row per partition supplies the offsets. No
-    step gathers the rows into one task.
+    The rows are range-partitioned by the sort and stored with their
+    partition; each partition numbers its own rows, and a table of one row
+    per partition supplies the offsets. No step gathers the rows into one
+    task.
     """
-    ranked = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
+    ranked = stored(
+        df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()),
+        "ordered_rows",
     )
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
@@ -234,7 +148,7 @@ def ordered_positions(df: DataFrame, *order: Column, out: str = "_pos") -> DataF
     return ranked.join(offsets, "_pid").withColumn(out, F.col("_offset") + local).drop("_pid", "_mid", "_offset")
 
 
-def index_labels(df: DataFrame, col: str = "sentiment", out: str = "label") -> DataFrame:
+def index_labels(df: DataFrame, col: str = "sentiment", out: str = "label", spread_on: str = "line_id") -> DataFrame:
     """Add ``out``, the class index of ``col``: labels by falling row count,
     ties by label in code-point order, numbered from 0. Null labels are
     skipped. The same numbering as MLlib's ``StringIndexer`` with
@@ -242,6 +156,4 @@ def index_labels(df: DataFrame, col: str = "sentiment", out: str = "label") -> D
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     ranked = ordered_positions(counts, F.col("_n").desc(), F.col(col).asc(), out="_idx")
-    labels = ranked.select(col, F.col("_idx").cast("double").alias(out))
-    small = _small_class_table(labels)
-    return df.join(labels if small is None else small, col)
+    return _with_class_values(df, ranked.select(col, F.col("_idx").cast("double").alias(out)), col, spread_on)

@@ -1,9 +1,8 @@
 """Text features of the classifier: tokens, hashed term counts and TF-IDF.
 
 The transformers are MLlib's own, so the reports below use exactly the
-features the classifier sees. Sparse vectors become ``(bucket, n)`` rows
-through their JSON form, which keeps the work in the JVM and costs one entry
-per non-zero bucket, not one per feature.
+features the classifier sees. Sparse vectors become ``(bucket, n)`` rows, one
+per non-zero bucket, without leaving the JVM.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from tonecast.functions.columns import clean_text
 
 NUM_FEATURES = 2000
 
-_VECTOR_JSON = "struct<v:struct<type:int,size:int,indices:array<int>,values:array<double>>>"
-
 
 def add_cleaned_text(df: DataFrame, text_col: str, out: str = "cleaned_text") -> DataFrame:
     return df.withColumn(out, clean_text(text_col))
@@ -51,7 +48,7 @@ def vector_entries(df: DataFrame, vector_col: str, index_col: str = "bucket", va
 
     Explicit zeros of sparse vectors are kept; dense vectors give every index.
     """
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_JSON).getField("v")
+    parsed = F.unwrap_udt(vector_col)
     indices = F.when(parsed.getField("type") == 0, parsed.getField("indices")).otherwise(
         F.sequence(F.lit(0), F.size(parsed.getField("values")) - 1)
     )

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, StringIndexer, StringIndexerModel, Tokenizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.functions.columns import clean_text, decode_prediction
@@ -62,11 +62,16 @@ class SentimentModel:
         return PipelineModel(stages=self.pipeline.stages[1:])
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        """Save the pipeline and the class size under ``path``, which must be new."""
+        self.pipeline.write().save(f"{path}/pipeline")
+        spark = SparkSession.active()
+        spark.createDataFrame([(self.n_rows,)], "n_rows long").coalesce(1).write.parquet(f"{path}/size")
 
     @staticmethod
-    def load(path: str, n_rows: int = -1) -> "SentimentModel":
-        return SentimentModel(PipelineModel.load(f"{path}/pipeline"), n_rows)
+    def load(path: str) -> "SentimentModel":
+        """The model saved under ``path``; Spark's own error when there is none."""
+        size = SparkSession.active().read.parquet(f"{path}/size").first()
+        return SentimentModel(PipelineModel.load(f"{path}/pipeline"), size["n_rows"])
 
 
 def label_indexer(input_col: str = "sentiment", output_col: str = "label") -> StringIndexer:
@@ -100,11 +105,6 @@ def logistic_regression(max_iter: int = 100) -> LogisticRegression:
     )
 
 
-def fit_classifier(df: DataFrame, max_iter: int = 100) -> LogisticRegressionModel:
-    """Fit the regression alone on rows that already hold ``features`` and ``label``."""
-    return logistic_regression(max_iter).fit(df)
-
-
 def classifier_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 100) -> Pipeline:
     """Label indexer, tokenizer, hashed counts, IDF and logistic regression."""
     return Pipeline(

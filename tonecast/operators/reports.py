@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tonecast.functions.columns import format_percent
 from tonecast.operators.corpus import NEGATIVE, POSITIVE
+from tonecast.session import stored
 
 MINUTE_US = 60 * 1_000_000
 # Buckets per block of the moving window: one day of minutes.
@@ -147,7 +148,9 @@ def sentiment_trend(
 
 def minute_sentiment_series(df: DataFrame, ts: str = "timestamp", periods: int = 3) -> DataFrame:
     """``timestamp, net_sentiment, trend``: the gap-filled per-minute series with its trend."""
-    return sentiment_trend(fill_time_gaps(net_sentiment(df, ts)), periods).select(
+    # One row per minute, read for its bounds, the gaps and the trend.
+    net = stored(net_sentiment(df, ts), "net_sentiment")
+    return sentiment_trend(fill_time_gaps(net), periods).select(
         "timestamp", "net_sentiment", "trend"
     )
 

@@ -7,8 +7,8 @@ DataFrame. Jobs that write — landed text, result tables, stream
 checkpoints, fitted models — write under a fresh folder inside the shared
 folder the session names in ``spark.checkpoint.dir``.
 
-The classifier is fitted once per session and training table, saved for
-the scoring jobs and reused by every job that scores.
+Training jobs fit the classifier anew and save it. Jobs that only score use
+the one saved last, as long as the training table's files are unchanged.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tonecast.functions.columns import clean_text, decode_prediction, to_event_time
 from tonecast.operators import corpus, features, reports, terms
-from tonecast.operators.model import SentimentModel, fitted_classes, predict_sentiment, train_model
-from tonecast.session import run_folder
+from tonecast.operators.model import SentimentModel, decoded_sentiment, fitted_classes, predict_sentiment, train_model
+from tonecast.plans.report import refresh_report
+from tonecast.session import run_folder, stored
 from tonecast.sources.feeds import drop_empty_headlines, extract_headlines, failed_feed_polls, landable_titles
 from tonecast.sources.landing import read_landed_lines, write_headline_lines
 from tonecast.sources.tables import read_results, read_table, table_path
@@ -34,15 +35,18 @@ from tonecast.streaming.aggregates import (
 from tonecast.streaming.jobs import (
     parquet_table_stream,
     read_headline_stream,
+    read_numbered_batches,
     run_to_end,
     score_stream,
     select_results,
     stamp_arrival,
     start_feed_landing,
+    write_numbered_batches,
     write_scored_stream,
 )
 
-_MODELS: dict[tuple[str, str], tuple[str, SentimentModel]] = {}
+# Path and files of a training table, and where its model was saved.
+_MODELS: dict[tuple[str, str, str], str] = {}
 _MODELS_LOCK = Lock()
 
 
@@ -58,22 +62,29 @@ def _usable(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.drop_unusable_labels(_parsed(spark, folder))
 
 
-def fitted_model(spark: SparkSession, folder: str) -> SentimentModel:
-    """The classifier fitted on ``folder``'s training lines, fitted and saved
-    on first use in this session and reused after."""
-    key = (spark.sparkContext.applicationId, table_path(folder, "training_lines"))
+def _files_stamp(table: DataFrame) -> str:
+    """A hash over the names, sizes and times of the files of ``table``."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+
+
+def train_and_save(spark: SparkSession, folder: str) -> str:
+    """Fit the classifier on ``folder``'s training lines; the path it was saved under."""
+    lines = _table(spark, folder, "training_lines")
+    key = (spark.sparkContext.applicationId, table_path(folder, "training_lines"), _files_stamp(lines))
+    path = run_folder(spark, "model")
+    train_model(lines).save(path)
     with _MODELS_LOCK:
-        if key not in _MODELS:
-            model = train_model(_table(spark, folder, "training_lines"))
-            path = run_folder(spark, "model")
-            model.save(path)
-            _MODELS[key] = (path, model)
-        return _MODELS[key][1]
+        _MODELS[key] = path
+    return path
 
 
-def saved_model_path(spark: SparkSession, folder: str) -> str:
-    fitted_model(spark, folder)
-    return _MODELS[(spark.sparkContext.applicationId, table_path(folder, "training_lines"))][0]
+def fitted_model(spark: SparkSession, folder: str) -> SentimentModel:
+    """The classifier of ``folder``'s training lines as they are now: the one
+    saved last if their files have not changed since, else a new one."""
+    lines = _table(spark, folder, "training_lines")
+    key = (spark.sparkContext.applicationId, table_path(folder, "training_lines"), _files_stamp(lines))
+    return SentimentModel.load(_MODELS.get(key) or train_and_save(spark, folder))
 
 
 # ---- training lines -------------------------------------------------------
@@ -115,26 +126,28 @@ def index_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.index_labels(_usable(spark, folder)).select("line_id", "sentiment", "label")
 
 
-def _balanced_tf(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    docs = corpus.balance_classes(_usable(spark, folder))
-    tf_rows = features.term_frequency_rows(docs, "line_id", "text")
-    return docs, tf_rows
+def _balanced_tf(spark: SparkSession, folder: str) -> tuple[int, DataFrame]:
+    """The number of balanced training rows, and their term counts, stored."""
+    usable = _usable(spark, folder)
+    m = int(corpus.class_sizes(usable).first()["n_minority"])
+    tf_rows = features.term_frequency_rows(corpus.balance_classes(usable, m=m), "line_id", "text")
+    return 2 * m, stored(tf_rows, "term_frequencies")
 
 
 def idf_weights_job(spark: SparkSession, folder: str) -> DataFrame:
-    docs, tf_rows = _balanced_tf(spark, folder)
-    return features.idf_weights(spark, tf_rows, docs.select(F.count(F.lit(1))).scalar())
+    n, tf_rows = _balanced_tf(spark, folder)
+    return features.idf_weights(spark, tf_rows, n)
 
 
 def tf_idf_job(spark: SparkSession, folder: str) -> DataFrame:
-    docs, tf_rows = _balanced_tf(spark, folder)
-    idf = features.idf_weights(spark, tf_rows, docs.select(F.count(F.lit(1))).scalar())
+    n, tf_rows = _balanced_tf(spark, folder)
+    idf = features.idf_weights(spark, tf_rows, n)
     return features.tf_idf(tf_rows, idf).select("line_id", "bucket", "n", "tf_idf")
 
 
 def train_sentiment_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the classifier; one row per class with its index and size."""
-    model = fitted_model(spark, folder)
+    model = SentimentModel.load(train_and_save(spark, folder))
     return fitted_classes(_table(spark, folder, "training_lines"), model)
 
 
@@ -172,9 +185,33 @@ def score_headlines_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def headline_sentiment_end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train, score landed lines by landing time, and the per-minute series with its trend."""
+    train_and_save(spark, folder)
     return reports.minute_sentiment_series(score_headlines_batch_job(spark, folder))
 
 
+def score_with_saved_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the classifier, then score with nothing but its path."""
+    return score_with_saved_model(_table(spark, folder, "headline_lines"), train_and_save(spark, folder))
+
+
+def score_with_saved_model(lines: DataFrame, path: str) -> DataFrame:
+    """Score headline lines with the classifier saved under ``path``;
+    ``n_rows`` is the class size it was fitted on."""
+    model = SentimentModel.load(path)
+    return score_stream(lines, model, time_col="landed_at", keep=("line_id",)).withColumn("n_rows", F.lit(model.n_rows).cast("long"))
+
+
+def score_distinct_stories_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each title of the feed once, with when and how often polls listed it."""
+    listed = landable_titles(_table(spark, folder, "feed_polls"), keep=("poll_id", "fetched_at")).distinct()
+    stories = listed.groupBy("value").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count(F.lit(1)).alias("n_polls")
+    )
+    model = fitted_model(spark, folder)
+    scored = predict_sentiment(stories, model).withColumn("sentiment", decoded_sentiment(model))
+    return scored.select("value", "first_seen", "last_seen", "n_polls", "sentiment")
+
+
 # ---- feed polls ---------------------------------------------------------
 
 
@@ -217,39 +254,55 @@ def feed_to_scored_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "results")
     scored = score_stream(read_headline_stream(spark, landing), model)
     run_to_end(write_scored_stream(scored, target, run_folder(spark, "checkpoint")))
-    return spark.read.parquet(target).select("value", "sentiment")
+    return _read_back(spark, target, scored).select("value", "sentiment")
 
 
 # ---- streams of headline lines ------------------------------------------
 
 
+def _read_back(spark: SparkSession, target: str, stream: DataFrame) -> DataFrame:
+    """What ``stream`` has written to ``target``; no rows if it had none."""
+    return spark.read.schema(stream.schema).parquet(target)
+
+
 def read_headline_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "lines")
     stream = parquet_table_stream(spark, folder, "headline_lines").select("line_id", "value")
     run_to_end(write_scored_stream(stream, target, run_folder(spark, "checkpoint")))
-    return spark.read.parquet(target)
+    return _read_back(spark, target, stream)
 
 
 def stamp_arrival_job(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "stamped")
     stream = stamp_arrival(parquet_table_stream(spark, folder, "headline_lines")).select("line_id", "timestamp")
     run_to_end(write_scored_stream(stream, target, run_folder(spark, "checkpoint")))
-    return spark.read.parquet(target)
+    return _read_back(spark, target, stream)
 
 
-def score_headline_stream_into(spark: SparkSession, source: DataFrame, model: SentimentModel, target: str, checkpoint: str) -> None:
-    """Score a stream of headline-line rows by landing time and append them to ``target``."""
+def score_headline_stream_into(
+    spark: SparkSession, source: DataFrame, model: SentimentModel, target: str, checkpoint: str
+) -> DataFrame:
+    """Score a stream of headline-line rows by landing time, append them to
+    ``target`` and read back all that it holds."""
     scored = score_stream(source, model, time_col="landed_at", keep=("line_id",))
     run_to_end(write_scored_stream(scored, target, checkpoint))
+    return _read_back(spark, target, scored)
+
+
+def score_headline_stream_by_arrival_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score landed lines stamped with processing time; ``n_batches`` counts the
+    micro-batches that share a row's timestamp."""
+    target = run_folder(spark, "results")
+    scored = score_stream(parquet_table_stream(spark, folder, "headline_lines"), fitted_model(spark, folder), keep=("line_id",))
+    run_to_end(write_numbered_batches(scored, target, run_folder(spark, "checkpoint")))
+    return read_numbered_batches(spark, target, scored)
 
 
 def score_headline_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     model = fitted_model(spark, folder)
     target = run_folder(spark, "results")
-    score_headline_stream_into(
-        spark, parquet_table_stream(spark, folder, "headline_lines"), model, target, run_folder(spark, "checkpoint")
-    )
-    return spark.read.parquet(target)
+    lines = parquet_table_stream(spark, folder, "headline_lines")
+    return score_headline_stream_into(spark, lines, model, target, run_folder(spark, "checkpoint"))
 
 
 # ---- scored results -----------------------------------------------------
@@ -271,8 +324,9 @@ def write_headline_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_scored_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "results")
-    run_to_end(write_scored_stream(parquet_table_stream(spark, folder, "scored_headlines"), target, run_folder(spark, "checkpoint")))
-    return spark.read.parquet(target).select("timestamp", "value", "sentiment", "source", "batch_id")
+    stream = parquet_table_stream(spark, folder, "scored_headlines")
+    run_to_end(write_scored_stream(stream, target, run_folder(spark, "checkpoint")))
+    return _read_back(spark, target, stream).select("timestamp", "value", "sentiment", "source", "batch_id")
 
 
 def filter_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,7 +401,8 @@ def term_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fold_term_variants_job(spark: SparkSession, folder: str) -> DataFrame:
-    return terms.fold_term_variants(terms.term_counts(*_terms_input(spark, folder)))
+    # Folding reads the counts twice.
+    return terms.fold_term_variants(stored(terms.term_counts(*_terms_input(spark, folder)), "term_counts"))
 
 
 def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,3 +411,8 @@ def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_terms_job(spark: SparkSession, folder: str) -> DataFrame:
     return terms.top_terms(*_terms_input(spark, folder))
+
+
+def refresh_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All report tables of one snapshot of the results as one long table."""
+    return refresh_report(spark, table_path(folder, "scored_headlines"), _table(spark, folder, "stop_terms"))

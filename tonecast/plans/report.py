@@ -9,27 +9,43 @@ is copied: each report scans only the columns it needs from those files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonecast.operators import reports, terms
 from tonecast.sources.tables import read_results
 
 
-def refresh_report(
-    spark: SparkSession, target: str, stop_terms: DataFrame | None = None, latest: int = 10, top: int = 200
-) -> dict[str, DataFrame]:
-    """``kpis``, ``distribution``, ``series``, ``latest`` and, given stop words,
-    ``top_terms`` over one listing of the result table at ``target``.
+def refresh_report(spark: SparkSession, target: str, stop_terms: DataFrame, latest: int = 10, top: int = 200) -> DataFrame:
+    """``part, timestamp, sentiment, value, n, measure`` over one listing of the
+    result table at ``target``; columns that a part has no use for are null.
+
+    - ``kpis``: the total (``sentiment`` null) and each class with its
+      percentage in ``value``;
+    - ``distribution``: rows per label, ``measure`` their share;
+    - ``series``: net sentiment per minute, ``measure`` its trend;
+    - ``terms``: the ``top`` words and phrases per class, ``measure`` their weight;
+    - ``latest``: the ``latest`` newest headlines.
 
-    A target that does not exist yet gives the zero KPI row and empty tables.
+    A target without rows gives the three ``kpis`` rows alone.
     """
     snapshot = read_results(spark, target)
-    out = {
-        "kpis": reports.sentiment_kpis(snapshot),
-        "distribution": reports.sentiment_distribution(snapshot),
-        "series": reports.minute_sentiment_series(snapshot),
-        "latest": reports.latest_headlines(snapshot, latest),
-    }
-    if stop_terms is not None:
-        out["top_terms"] = terms.top_terms(snapshot, stop_terms, k=top)
-    return out
+
+    def part(name: str, rows: DataFrame, **columns: str) -> DataFrame:
+        wanted = {"timestamp": "timestamp", "sentiment": "string", "value": "string", "n": "bigint", "measure": "double"}
+        chosen = (F.expr(columns.get(c, "null")).cast(kind).alias(c) for c, kind in wanted.items())
+        return rows.select(F.lit(name).alias("part"), *chosen)
+
+    kpis = reports.sentiment_kpis(snapshot).selectExpr(
+        "stack(3, null, total, null, 'positive', n_positive, positive_pct, 'negative', n_negative, negative_pct) AS (sentiment, n, pct)"
+    )
+    parts = [
+        part("kpis", kpis, sentiment="sentiment", n="n", value="pct"),
+        part("distribution", reports.sentiment_distribution(snapshot), sentiment="sentiment", n="n", measure="share"),
+        part("series", reports.minute_sentiment_series(snapshot), timestamp="timestamp", n="net_sentiment", measure="trend"),
+        part("terms", terms.top_terms(snapshot, stop_terms, k=top), sentiment="sentiment", value="term", n="n", measure="weight"),
+        part("latest", reports.latest_headlines(snapshot, latest), timestamp="timestamp", value="value", sentiment="sentiment"),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -34,6 +34,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tonecast/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a folder of its own and read it back.
+
+    Later steps then use the same rows however often they read them, and a
+    lost executor costs a reread instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def shared_checkpoints(spark: SparkSession) -> str:
     """The folder ``DataFrame.checkpoint`` writes to, made the session's shared one.
 

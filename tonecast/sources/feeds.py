@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ARTICLES = "array<struct<title:string>>"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def _parsed(df: DataFrame, json_col: str) -> Column:
+    """The body as a VARIANT; null when it is not exactly one valid JSON value.
+
+    The parser ignores what follows the first value, so the body is parsed
+    as the only element of a list. Objects that repeat a key are valid JSON;
+    the session is told to accept them.
+    """
+    df.sparkSession.conf.set(_REPEATED_KEYS, "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(json_col), F.lit("]")))
+    only = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def _ok_status(status: Column) -> Column:
@@ -25,22 +38,31 @@ def extract_headlines(df: DataFrame, json_col: str = "body", keep: tuple[str, ..
     JSON escapes are decoded; empty, blank and line-broken titles stay as
     they are; a missing or null title gives null.
     """
-    parsed = F.try_parse_json(F.col(json_col))
-    articles = F.try_variant_get(parsed, "$.articles", _ARTICLES)
-    return df.select(*keep, F.posexplode(articles).alias("pos", "article")).select(
-        *keep, F.col("pos").cast("int").alias("pos"), F.col("article.title").alias("value")
+    return _articles(df, json_col, keep).select(
+        *keep, F.col("pos").cast("int").alias("pos"), F.try_variant_get("article", "$.title", "string").alias("value")
     )
 
 
+def _articles(df: DataFrame, json_col: str, keep: tuple[str, ...]) -> DataFrame:
+    """``keep``, ``pos`` and ``article`` (VARIANT): one row per element of ``articles``."""
+    articles = F.try_variant_get(_parsed(df, json_col), "$.articles", "array<variant>")
+    return df.select(*keep, F.posexplode(articles).alias("pos", "article"))
+
+
 def drop_empty_headlines(df: DataFrame, col: str = "value") -> DataFrame:
     """Drop null and empty titles; blank ones and ``[Removed]`` stay."""
     return df.where(F.col(col) != F.lit(""))
 
 
-def landable_titles(polls: DataFrame, json_col: str = "body", status_col: str = "http_status") -> DataFrame:
-    """Titles to land: articles of 2xx polls with a non-empty title, as ``value``."""
-    ok = polls.where(_ok_status(F.col(status_col)))
-    return drop_empty_headlines(extract_headlines(ok, json_col, keep=())).select("value")
+def landable_titles(
+    polls: DataFrame, json_col: str = "body", status_col: str = "http_status", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Titles to land: articles of 2xx polls whose title is a non-empty string,
+    as ``value`` after the columns ``keep``."""
+    articles = _articles(polls.where(_ok_status(F.col(status_col))), json_col, keep)
+    title = F.try_variant_get("article", "$.title", "variant")
+    texts = articles.where(F.schema_of_variant(title) == "STRING")
+    return drop_empty_headlines(texts.select(*keep, F.try_variant_get("article", "$.title", "string").alias("value")))
 
 
 def failed_feed_polls(
@@ -59,6 +81,6 @@ def failed_feed_polls(
     reason = (
         F.when(status.isNull(), F.lit("no_response"))
         .when(~_ok_status(status), F.lit("http_error"))
-        .when(F.try_parse_json(F.col(json_col)).isNull(), F.lit("bad_body"))
+        .when(_parsed(polls, json_col).isNull(), F.lit("bad_body"))
     )
     return polls.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One line break at the very end of a value: the writer ends every record
-# with its own break, so this one would add an empty line.
-_FINAL_BREAK = r"(\r\n|\r|\n)\z"
-
-
 def landing_text(df: DataFrame, col: str = "value") -> DataFrame:
     """``value``: the non-null texts of ``col`` as the text writer should
-    receive them, without a final line break. Works on tables and streams."""
-    lines = F.regexp_replace(F.col(col), _FINAL_BREAK, "")
+    receive them. Works on tables and streams.
+
+    Every line break becomes LF, so that none can join the writer's own, and
+    one at the very end goes, as the writer ends every record with a break.
+    """
+    lines = F.regexp_replace(F.regexp_replace(F.col(col), r"\r\n?", "\n"), r"\n\z", "")
     return df.where(F.col(col).isNotNull()).select(lines.alias("value"))
 
 

@@ -47,11 +47,11 @@ def _missing_path(err: AnalysisException) -> bool:
 def read_results(spark: SparkSession, target: str) -> DataFrame:
     """All scored rows written so far: ``timestamp, value, sentiment``.
 
-    A target that does not exist yet gives an empty typed result; any other
-    read error is raised.
+    A target that does not exist yet, or that a stream has not committed rows
+    to, gives an empty typed result; any other read error is raised.
     """
     try:
-        df = spark.read.parquet(target)
+        df = spark.read.schema(RESULT_SCHEMA).parquet(target)
     except AnalysisException as err:
         if _missing_path(err):
             return spark.createDataFrame([], RESULT_SCHEMA)

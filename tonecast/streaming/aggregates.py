@@ -90,3 +90,16 @@ def read_stream_net_sentiment(spark: SparkSession, target: str) -> DataFrame:
     """The newest net sentiment of every bucket seen: ``timestamp, net_sentiment``."""
     rows = _versions(spark, target, "timestamp timestamp, net_sentiment long")
     return rows.groupBy("timestamp").agg(F.max_by("net_sentiment", F.col(_VERSION)).alias("net_sentiment"))
+
+
+def merge_versions(spark: SparkSession, target: str, merged: str) -> None:
+    """Write the newest version of every group in ``target`` to the new folder ``merged``.
+
+    Batch numbers are kept, so a stream restarted from its checkpoint with
+    ``merged`` as its target goes on from there, and readers give the same
+    result from fewer files.
+    """
+    rows = spark.read.parquet(target)
+    keys = [c for c in ("timestamp",) if c in rows.columns]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), F.col(_VERSION)).alias("newest"))
+    newest.where("newest IS NOT NULL").select("newest.*").write.parquet(merged)

@@ -8,9 +8,11 @@ makes a restart from the checkpoint write each input exactly once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,19 +20,21 @@ from tonecast.functions.columns import to_event_time
 from tonecast.operators.model import SentimentModel, decoded_sentiment, predict_sentiment
 from tonecast.sources.feeds import landable_titles
 from tonecast.sources.landing import landing_text
+from tonecast.sources.tables import table_path
 
 
 def parquet_table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet table ``name`` of ``folder``, one file at a time if asked.
 
-    The schema is taken from the table as it is now; new files with the
-    same name pattern are picked up as they arrive.
+    The table may be one file or a folder of them; files that arrive later
+    are picked up. The schema is taken from the table as it is now.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    schema = spark.read.parquet(table_path(folder, name)).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A stream reads folders; as a pattern the path may also name one file.
+    return reader.parquet(f"{table_path(folder, name)[:-1]}[t]")
 
 
 def read_headline_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -86,6 +90,41 @@ def write_scored_stream(
     return writer.start(target)
 
 
+def write_numbered_batches(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append ``stream`` to ``target`` with the number of each micro-batch as ``batch_id``.
+
+    A batch that is repeated after a failure is written again under a new
+    mark; ``read_numbered_batches`` counts one of them.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        marked = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("_mark", F.lit(uuid.uuid4().hex))
+        marked.write.mode("append").parquet(target)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_numbered_batches(spark: SparkSession, target: str, stream: DataFrame) -> DataFrame:
+    """``line_id, batch_id, timestamp, value, sentiment, n_batches`` of a scored
+    stream written by ``write_numbered_batches``.
+
+    ``n_batches`` is the number of batches with the row's timestamp. A stream
+    that had no rows gives none.
+    """
+    schema = stream.schema.add("batch_id", "long").add("_mark", "string")
+    try:
+        rows = spark.read.schema(schema).parquet(target)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], schema)
+    batches = rows.groupBy("batch_id").agg(F.min("_mark").alias("_mark"), F.min("timestamp").alias("_at"))
+    counted = batches.withColumn("n_batches", F.count(F.lit(1)).over(Window.partitionBy("_at"))).drop("_at")
+    return rows.join(counted, ["batch_id", "_mark"]).select("line_id", "batch_id", "timestamp", "value", "sentiment", "n_batches")
+
+
 def start_feed_landing(
     polls: DataFrame, landing: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
