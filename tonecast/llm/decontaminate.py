@@ -18,9 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonecast.llm.tables import broadcast_if_small, stored, unused, without_ids
+from tonecast.llm.tables import broadcast_if_small, unused, without_ids
+from tonecast.session import stored
 
+# What separates words once A-Z are lower-cased, and in a text as written.
 _OTHER = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+_BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -153,9 +156,9 @@ def decontaminate(
     hit = unused(docs, "_hit")
     hits = hits.select(F.col("doc_id").alias(hit + "_id"), F.col("_hit").alias(hit)).hint("shuffle_hash")
     text = docs[text_col]
-    pieces = F.regexp_extract_all(text, F.lit(f"[{_OTHER}]*[^{_OTHER}]+"), F.lit(0))
+    pieces = F.regexp_extract_all(text, F.lit(f"[{_BETWEEN}]*[^{_BETWEEN}]+"), F.lit(0))
     kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col(hit))
-    cut = F.concat(F.array_join(F.transform(kept, lambda i: F.get(pieces, i)), ""), F.regexp_extract(text, f"[{_OTHER}]*\\z", 0))
+    cut = F.concat(F.array_join(F.transform(kept, lambda i: F.get(pieces, i)), ""), F.regexp_extract(text, f"[{_BETWEEN}]*\\z", 0))
     joined = docs.join(hits, docs[id_col].eqNullSafe(hits[hit + "_id"]), "left")
     clean = F.when(F.col(hit).isNull(), text).otherwise(cut)
     return joined.select(*(clean.alias(c) if c == text_col else docs[c] for c in docs.columns))

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonecast.llm.tables import stored, unused, without_ids
+from tonecast.llm.tables import unused, without_ids
+from tonecast.session import stored
 
 # What two texts must share to count as equal.
 _PROOF = ["digest", "size", "check"]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tonecast.llm.tables import stored
+from tonecast.session import stored
 
 # Distinct words whose token ids a worker remembers.
 _REMEMBERED = 1_000_000
@@ -170,22 +170,21 @@ def configurations(counts: dict[int, int], capacity: int, rounds: int = 60, rate
     return solution
 
 
-def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[tuple[tuple[int, int], ...], int]]:
-    """Plan for ``counts[length]`` pieces: ``(((length, times), ...), sequences)`` entries."""
-    left = Counter({n: c for n, c in counts.items() if c > 0})
-    room: dict[int, list] = defaultdict(list)
+Plan = list[tuple[tuple[tuple[int, int], ...], int]]
+
+
+def _rounded(counts: dict[int, int], capacity: int, fractional: list, roundings: tuple) -> Plan:
+    """Use whole numbers of the ``fractional`` configurations, then put each
+    piece that is left, longest first, where it fits best."""
+    left, room = Counter(counts), defaultdict(list)
 
     def add(content: Counter, copies: int) -> None:
         room[capacity - sum(n * t for n, t in content.items())].append((content, copies))
 
-    if left[capacity]:
-        add(Counter({capacity: 1}), left.pop(capacity))
-    fractional = configurations(left, capacity)
-    by_fill = sorted(fractional.items(), key=lambda x: (-sum(n * t for n, t in x[0]), -x[1], x[0]))
-    for rounded in (np.floor, np.ceil):
-        for content, amount in by_fill:
-            copies = min(int(rounded(amount)), *(left[n] // t for n, t in content))
-            if copies > 0 and (rounded is np.floor or sum(n * t for n, t in content) == capacity):
+    for rounding in roundings:
+        for content, amount in fractional:
+            copies = min(int(rounding(amount)), *(left[n] // t for n, t in content))
+            if copies > 0 and (rounding is np.floor or sum(n * t for n, t in content) == capacity):
                 add(Counter(dict(content)), copies)
                 left.subtract({n: t * copies for n, t in content})
     for length in sorted(left, reverse=True):
@@ -206,6 +205,20 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[tuple[tupl
     return [(tuple(sorted(c.items(), reverse=True)), copies) for r in sorted(room) for c, copies in room[r]]
 
 
+def pack_lengths(counts: dict[int, int], capacity: int) -> Plan:
+    """Plan for ``counts[length]`` pieces: ``(((length, times), ...), sequences)`` entries.
+
+    The program's solution is rounded down, rounded up where sequences come
+    out full, and left out; the plan with the fewest sequences counts.
+    """
+    counts = {n: c for n, c in counts.items() if c > 0}
+    full = [(((capacity, 1),), counts.pop(capacity))] if capacity in counts else []
+    solution = configurations(counts, capacity).items()
+    by_fill = sorted(solution, key=lambda x: (-sum(n * t for n, t in x[0]), -x[1], x[0]))
+    plans = (_rounded(counts, capacity, by_fill, how) for how in ((np.floor, np.ceil), (np.floor,), ()))
+    return full + min(plans, key=lambda plan: sum(copies for _, copies in plan))
+
+
 def _places(plan: list) -> dict[str, np.ndarray]:
     """The plan as runs of pieces of one length, sorted by length and number."""
     taken: Counter = Counter()
@@ -248,7 +261,8 @@ def pack(
         return pd.DataFrame({"sequence_id": p["sequence"][at] + nth // times, "offset": p["offset"][at] + nth % times * p["length"][at]})
 
     before = "coalesce(sum(n) OVER (PARTITION BY length ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L) AS before"
-    offsets = sizes.selectExpr("length", "part", before)
+    # Sorted like the rows they join, which the numbering sorts anyway.
+    offsets = sizes.selectExpr("length", "part", before).hint("merge")
     numbered = (
         pieces.withColumn("part", part)
         .join(offsets, ["length", "part"])

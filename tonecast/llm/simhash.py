@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonecast.llm.components import connected_components
-from tonecast.llm.tables import stored, without_ids
+from tonecast.llm.tables import without_ids
+from tonecast.session import stored
 
 _SEED = 42
 # Shingles whose bits are added up at once.

@@ -1,25 +1,10 @@
-"""Helpers shared by the text-preparation operators: intermediate tables in
-the session's shared folder, and joins on identifiers that may be null."""
+"""Joins shared by the text-preparation operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonecast.session import run_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
-
-    Later steps then use the same rows however often they read them, and a
-    lost executor costs a reread instead of a recomputation.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def unused(df: DataFrame, name: str) -> str:
     """``name``, lengthened until ``df`` has no such column."""
