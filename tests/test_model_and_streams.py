@@ -17,6 +17,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tonecast.operators.evaluation import cross_validate, with_folds
 from tonecast.operators.model import SentimentModel, fitted_classes, train_model
 from tonecast.operators.reports import net_sentiment, sentiment_kpis
 from tonecast.plans.report import refresh_report
@@ -92,6 +93,33 @@ def test_training_fails_without_one_class(spark):
         train_model(lines)
 
 
+def test_every_line_is_predicted_once_by_a_model_that_has_not_seen_it(spark):
+    lines = spark.createDataFrame(_training_lines(90, 60), "line_id long, value string")
+    got = {r.sentiment: r for r in cross_validate(lines).collect()}
+    assert {s: (r.n, r.n_predicted, r.n_correct, r.precision, r.recall) for s, r in got.items()} == {
+        "positive": (90, 90, 90, 1.0, 1.0),
+        "negative": (60, 60, 60, 1.0, 1.0),
+    }
+
+
+def test_folds_keep_equal_texts_together_and_even(spark):
+    texts = [(f"Text {i % 300}{'!' * (i % 2)}",) for i in range(900)]
+    folds = {}
+    for r in with_folds(spark.createDataFrame(texts, "text string")).collect():
+        folds.setdefault(r.text.rstrip("!"), []).append(r.fold)
+    assert all(len(set(f)) == 1 for f in folds.values())
+    assert all(290 <= sum(f.count(k) for f in folds.values()) <= 310 for k in range(3))
+
+
+def test_three_classes_are_told_apart(spark):
+    flat = [(1000 + i, f"neutral,Shares unchanged {w}") for i, w in enumerate(["steady", "flat", "holds", "even"] * 10)]
+    lines = spark.createDataFrame(_training_lines(60, 40) + flat, "line_id long, value string")
+    model = train_model(lines, classes=("negative", "positive", "neutral"))
+    rows = [(1, "record profit"), (2, "layoffs and lawsuit"), (3, "unchanged, steady"), (4, "")]
+    got = {r.id: r.sentiment for r in score_stream(spark.createDataFrame(rows, "id long, value string"), model, keep=("id",)).collect()}
+    assert (got[1], got[2], got[3]) == ("positive", "negative", "neutral") and got[4] in model.labels and model.n_rows == 40
+
+
 def test_saved_model_scores_the_same(spark, model, scratch):
     path = _fresh(scratch, "model")
     model.save(path)

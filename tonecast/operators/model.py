@@ -10,6 +10,7 @@ never disagree on it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -20,14 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.functions.columns import clean_text, decode_prediction
-from tonecast.operators.corpus import (
-    TRAINING_CLASSES,
-    balance_classes,
-    class_sizes,
-    drop_unusable_labels,
-    filter_sentiment,
-    parse_labeled_lines,
-)
+from tonecast.operators.corpus import TRAINING_CLASSES, filter_sentiment, limit_per_class, parse_labeled_lines
 from tonecast.operators.features import NUM_FEATURES, hashing_tf
 
 _CLEANED_OR_EMPTY = "_cleaned_or_empty"
@@ -118,27 +112,33 @@ def classifier_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 100) -
     )
 
 
-def training_rows(lines: DataFrame, order: str = "line_id") -> tuple[DataFrame, int]:
-    """The balanced training rows and the size of each class.
+def training_rows(
+    lines: DataFrame, order: str = "line_id", classes: Sequence[str] = TRAINING_CLASSES
+) -> tuple[DataFrame, int]:
+    """The rows of ``classes``, balanced, and the size of each class.
 
-    Raises ``ValueError`` when either class has no usable line.
+    Raises ``ValueError`` when a class has no usable line.
     """
-    usable = filter_sentiment(drop_unusable_labels(parse_labeled_lines(lines)), *TRAINING_CLASSES)
-    m = class_sizes(usable).select("n_minority").first()[0]
-    if not m:
-        raise ValueError("cannot train: one of the classes positive and negative has no usable line")
-    return balance_classes(usable, order=order, m=int(m)), int(m)
+    usable = filter_sentiment(parse_labeled_lines(lines), *classes).where(F.col("text").isNotNull())
+    sizes = [row["count"] for row in usable.groupBy("sentiment").count().collect()]
+    if len(sizes) < len(classes):
+        raise ValueError(f"cannot train: not every one of the classes {', '.join(classes)} has a usable line")
+    return limit_per_class(usable, min(sizes), order=order), min(sizes)
 
 
-def train_model(lines: DataFrame, order: str = "line_id", num_features: int = NUM_FEATURES) -> SentimentModel:
+def train_model(
+    lines: DataFrame, order: str = "line_id", num_features: int = NUM_FEATURES, classes: Sequence[str] = TRAINING_CLASSES
+) -> SentimentModel:
     """Fit the classifier on the balanced lines of a labelled-lines table.
 
-    The ``2 * m`` balanced rows are spread over partitions of about
-    ``TRAINING_ROWS_PER_PARTITION`` rows each. The cleaned rows are kept in memory and on disk for the passes the
-    indexer, IDF and the regression make over them, then released.
+    The balanced rows are spread over partitions of about
+    ``TRAINING_ROWS_PER_PARTITION`` rows each. The cleaned rows are kept in
+    memory and on disk for the passes the indexer, IDF and the regression
+    make over them, then released. More than two ``classes`` give one
+    regression over all of them, which picks the most probable.
     """
-    rows, m = training_rows(lines, order)
-    partitions = max(1, -(-2 * m // TRAINING_ROWS_PER_PARTITION))
+    rows, m = training_rows(lines, order, classes)
+    partitions = max(1, -(-len(classes) * m // TRAINING_ROWS_PER_PARTITION))
     prepared = (
         with_cleaned_text(rows.select("sentiment", "text"), "text")
         .repartition(partitions)

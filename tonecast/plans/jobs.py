@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tonecast.functions.columns import clean_text, decode_prediction, to_event_time
 from tonecast.operators import corpus, features, reports, terms
+from tonecast.operators.evaluation import cross_validate
 from tonecast.operators.model import SentimentModel, decoded_sentiment, fitted_classes, predict_sentiment, train_model
 from tonecast.plans.report import refresh_report
 from tonecast.session import run_folder, stored
@@ -201,6 +202,17 @@ def score_with_saved_model(lines: DataFrame, path: str) -> DataFrame:
     return score_stream(lines, model, time_col="landed_at", keep=("line_id",)).withColumn("n_rows", F.lit(model.n_rows).cast("long"))
 
 
+def evaluate_sentiment_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the classifier on lines it was not trained on."""
+    return cross_validate(_table(spark, folder, "training_lines"))
+
+
+def score_headlines_three_way_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score headline lines as positive, negative or neutral."""
+    model = train_model(_table(spark, folder, "training_lines"), classes=(*corpus.TRAINING_CLASSES, corpus.NEUTRAL))
+    return score_stream(_table(spark, folder, "headline_lines"), model, time_col="landed_at", keep=("line_id",))
+
+
 def score_distinct_stories_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score each title of the feed once, with when and how often polls listed it."""
     listed = landable_titles(_table(spark, folder, "feed_polls"), keep=("poll_id", "fetched_at")).distinct()
