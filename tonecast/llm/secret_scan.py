@@ -31,6 +31,8 @@ _PART = "A-Za-z0-9+/_=-"
 # Long unbroken strings with a digit in them.
 CANDIDATE = f"(?<![{_PART}])(?=[A-Za-z+/_=-]*[0-9])[{_PART}]{{20,}}"
 WINDOW = 20
+# Window starts per stretch of a long candidate.
+STRETCH = 100
 # Bits per character in a window, by character class of the candidate.
 THRESHOLDS = (("[0-9a-fA-F]+", 3.0), ("[a-z0-9_-]+|[A-Z0-9_-]+", 3.6), (f"[{_PART}]+", 3.8))
 # Harmless strings: numbers, UUIDs, placeholders, alphabets, words joined by dashes.
@@ -72,19 +74,49 @@ def _x_log_x(n: Column) -> Column:
 
 def _random_part(candidate: Column, threshold: Column) -> Column:
     """``first, last``: start of the first and end of the last window of
-    ``candidate`` whose entropy reaches ``threshold``; nulls if none does."""
+    ``candidate`` whose entropy reaches ``threshold``; nulls if none does.
+
+    The candidate is cut into stretches that overlap by one character less
+    than a window, so every window lies in one of them and the time grows in
+    proportion to the candidate's length.
+    """
+    overlapping = f"(?=(.{{{WINDOW},{STRETCH + WINDOW - 1}}})).{{1,{STRETCH}}}"
+    stretches = F.regexp_extract_all(candidate, F.lit(overlapping), F.lit(1))
+    parts = F.transform(stretches, lambda s, i: F.struct((i * STRETCH).alias("at"), _random_windows(s, threshold).alias("part")))
+    none = F.struct(F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
+
+    def extend(state: Column, stretch: Column) -> Column:
+        return F.struct(
+            F.coalesce(state["first"], stretch["at"] + stretch["part"]["first"]).alias("first"),
+            F.coalesce(stretch["at"] + stretch["part"]["last"], state["last"]).alias("last"),
+        )
+
+    return F.aggregate(parts, none, extend)
+
+
+def _random_windows(candidate: Column, threshold: Column) -> Column:
+    """``_random_part`` of a short string, one character at a time."""
     start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
 
     def count(window: Column, char: Column) -> Column:
         return F.char_length(window) - F.char_length(F.replace(window, char, F.lit("")))
 
-    def slide(state: Column, i: Column) -> Column:
+    def step(i: Column) -> Column:
         # The window before this step: up to WINDOW characters before character i.
-        window = F.substring(candidate, F.greatest(i - WINDOW, F.lit(1)), F.least(i - 1, F.lit(WINDOW)))
-        enters = F.substring(candidate, i, F.lit(1))
-        leaves = F.when(i > WINDOW, F.substring(candidate, i - WINDOW, F.lit(1))).otherwise(F.lit(""))
-        gone = F.when(leaves == "", F.lit(0)).otherwise(count(window, leaves))
-        kept = count(window, enters) - F.when(leaves == enters, 1).otherwise(0)
+        return F.struct(
+            i.alias("i"),
+            F.substring(candidate, F.greatest(i - WINDOW, F.lit(1)), F.least(i - 1, F.lit(WINDOW))).alias("window"),
+            F.substring(candidate, i, F.lit(1)).alias("enters"),
+            F.when(i > WINDOW, F.substring(candidate, i - WINDOW, F.lit(1))).otherwise(F.lit("")).alias("leaves"),
+        )
+
+    def counted(s: Column) -> Column:
+        gone = F.when(s["leaves"] == "", F.lit(0)).otherwise(count(s["window"], s["leaves"]))
+        kept = count(s["window"], s["enters"]) - F.when(s["leaves"] == s["enters"], 1).otherwise(0)
+        return F.struct(s["i"].alias("i"), gone.alias("gone"), kept.alias("kept"))
+
+    def slide(state: Column, s: Column) -> Column:
+        i, gone, kept = s["i"], s["gone"], s["kept"]
         total = state["sum"] - _x_log_x(gone) + _x_log_x(gone - 1) - _x_log_x(kept) + _x_log_x(kept + 1)
         high = (i >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= threshold)
         return F.struct(
@@ -93,23 +125,28 @@ def _random_part(candidate: Column, threshold: Column) -> Column:
             F.when(high, i).otherwise(state["last"]).alias("last"),
         )
 
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(candidate)), start, slide)
+    steps = F.transform(F.sequence(F.lit(1), F.char_length(candidate)), step)
+    return F.aggregate(F.transform(steps, counted), start, slide)
 
 
 def _random_strings(text: Column) -> Column:
     """Spans of the candidates in ``text`` that are random and not allowed."""
 
-    def judge(m: Column) -> Column:
+    def rated(m: Column) -> Column:
         threshold = F.lit(None).cast("double")
         for pattern, bits in reversed(THRESHOLDS):
             threshold = F.when(m["found"].rlike(f"^(?:{pattern})$"), F.lit(bits)).otherwise(threshold)
-        return F.struct(m["start"].alias("start"), _random_part(m["found"], threshold).alias("at"))
+        return F.struct(m["start"].alias("start"), m["found"].alias("found"), threshold.alias("bits"))
+
+    def judged(m: Column) -> Column:
+        return F.struct(m["start"].alias("start"), _random_part(m["found"], m["bits"]).alias("at"))
 
     suspects = _located(text, CANDIDATE, 0)
     allowed = "|".join(f"(?:{pattern})" for pattern in ALLOWED)
     suspects = F.filter(suspects, lambda m: ~m["found"].rlike(f"^(?:{allowed})$"))
-    judged = F.filter(F.transform(suspects, judge), lambda m: m["at"]["first"].isNotNull())
-    return F.transform(judged, lambda m: _span(m["start"] + m["at"]["first"], m["start"] + m["at"]["last"], ENTROPY, len(FORMATS)))
+    # The threshold is a value of its own, so that windows do not work it out again.
+    random = F.filter(F.transform(F.transform(suspects, rated), judged), lambda m: m["at"]["first"].isNotNull())
+    return F.transform(random, lambda m: _span(m["start"] + m["at"]["first"], m["start"] + m["at"]["last"], ENTROPY, len(FORMATS)))
 
 
 def _known_format(text: Column, rank: int) -> Column:
