@@ -31,6 +31,12 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{_OTHER}]+"), F.lit(0))
 
 
+def _folded(text: Column) -> Column:
+    """``text`` in lower case, alike wherever a word stands: a capital sigma
+    has two lower-case forms, depending on what follows."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _sequences(words: Column, length: Column, step: Column) -> Column:
     """``words`` in sequences of ``length``, starting at every ``step``-th word."""
     last = F.floor((F.size(words) - length) / step).cast("int")
@@ -54,14 +60,14 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
 
 def _scan(docs: DataFrame, grams: DataFrame, block: int, id_col: str, text_col: str) -> DataFrame:
     """``id, check, row, n_words, candidate`` of every row of ``docs``."""
-    parts = grams.select(F.split(F.lower("gram"), " ").alias("words"))
+    parts = grams.select(F.split(_folded(F.col("gram")), " ").alias("words"))
     known = parts.select(F.explode(_sequences(F.col("words"), F.lit(block), F.lit(1))).alias("gram")).distinct()
     text = docs[text_col].cast("string")
     words = docs.select(
         docs[id_col].alias("id"),
         F.xxhash64(text).alias("check"),
         F.monotonically_increasing_id().alias("row"),
-        F.coalesce(_words(F.lower(text)), F.array().cast("array<string>")).alias("words"),
+        F.coalesce(_words(_folded(text)), F.array().cast("array<string>")).alias("words"),
     )
     blocks = words.select(
         "id",
