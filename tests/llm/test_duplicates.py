@@ -95,6 +95,19 @@ def test_components_of_chains_and_hubs(spark):
     assert {n: c for n, c in got.items() if n < 500} == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 400)}
 
 
+def test_components_of_chains_in_any_order(spark):
+    rnd = random.Random(4)
+    links, want = [(1, 3), (3, 4), (4, 5), (5, 2)], dict.fromkeys(range(1, 6), 1)
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == want
+    for start in range(10, 1000, 10):
+        chain = rnd.sample(range(start, start + 10), rnd.randint(2, 10))
+        links += zip(chain, chain[1:], strict=False)
+        want |= dict.fromkeys(chain, min(chain))
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == want
+
+
 def test_near_odd_rows(odd_docs, no_docs):
     got = near_duplicates(odd_docs).collect()
     assert len(got) == 10

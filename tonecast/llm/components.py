@@ -28,9 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stored(edges.distinct(), "component_links")
     while True:
         edges = stored(_small_star(_large_star(edges)).distinct(), "component_links")
-        # Done when no node that hangs on another has nodes hanging on it.
-        heads = edges.where("u != v").select(F.col("v").alias("u")).distinct()
-        if edges.where("u != v").join(heads, "u", "left_semi").isEmpty():
+        # Done when every node that hangs on another hangs on one only and has
+        # none hanging on it. A node on two roots still joins their groups.
+        heads = edges.select(F.col("v").alias("u")).distinct()
+        if edges.join(heads, "u", "left_semi").isEmpty() and edges.groupBy("u").count().where("count > 1").isEmpty():
             break
     members = edges.groupBy("u").agg(F.min("v").alias("v"))
     roots = members.select(F.col("v").alias("u"), "v").distinct()
