@@ -1,10 +1,13 @@
 """Licence scan by sentence rules.
 
-Texts are split into sentences, each sentence is normalised and looked up in
-a table of known licence sentences, and the identifiers found, in order, are
-matched against ordered licence rules: a rule that matches uses up its
-sentences, so a longer licence is never also reported as a shorter one that
-it contains. Every row is handled by itself with built-in functions.
+Texts are normalised and split into sentences, and these are looked up in a
+table of known licence sentences. A full stop, a colon or a line break may
+also stand inside a sentence ("v. 2.0", a wrapped notice, a source comment),
+so a known sentence may run over several pieces, but begins and ends where a
+piece does. The identifiers found, in order, are matched against ordered
+licence rules: a rule that matches uses up its sentences, so a longer licence
+is never also reported as a shorter one that it contains. Every row is
+handled by itself with built-in functions.
 """
 
 from __future__ import annotations
@@ -22,17 +25,24 @@ SENTENCES = {
     ),
     "mit-notice": (
         "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+        "the above copyright notice and this permission notice including the next paragraph shall be included in all copies or substantial portions of the software",
     ),
     "isc": (
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+        "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     ),
     "apache2": (
         "licensed under the apache license version 2 0",
         "licensed under the apache license version 2 0 the license",
         "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
     ),
-    "apache2-copy": ("you may obtain a copy of the license at", "you may obtain a copy of the license at http www apache org licenses license 2 0"),
-    "gpl2": ("this work is licensed under the gnu general public license version 2", "licensed under the gnu general public license version 2"),
+    "apache2-copy": ("you may obtain a copy of the license at", "you may obtain a copy of the license at http www apache org licenses license 2 0", "you may obtain a copy of the license at https www apache org licenses license 2 0"),
+    "gpl2": (
+        "this work is licensed under the gnu general public license version 2",
+        "licensed under the gnu general public license version 2",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2 of the license",
+    ),
     "gpl3": ("this work is licensed under the gnu general public license version 3", "licensed under the gnu general public license version 3"),
     "gpl-free": (
         "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
@@ -53,10 +63,14 @@ SENTENCES = {
         "this source code form is subject to the terms of the mozilla public license v 2 0",
         "licensed under the mozilla public license version 2 0",
     ),
-    "cc-by": ("licensed under cc by 4 0", "this work is licensed under a creative commons attribution 4 0 international license"),
-    "cc-by-sa": ("licensed under cc by sa 4 0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
-    "cc-by-nc": ("licensed under cc by nc 4 0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
-    "cc0": ("licensed under cc0 1 0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"),
+    "cc-by": ("licensed under cc by 4 0", "this work is licensed under a creative commons attribution 4 0 international license", "this work is licensed under the creative commons attribution 4 0 international license"),
+    "cc-by-sa": ("licensed under cc by sa 4 0", "this work is licensed under a creative commons attribution sharealike 4 0 international license", "this work is licensed under the creative commons attribution sharealike 4 0 international license"),
+    "cc-by-nc": ("licensed under cc by nc 4 0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", "this work is licensed under the creative commons attribution noncommercial 4 0 international license"),
+    "cc0": (
+        "licensed under cc0 1 0",
+        "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+        "to the extent possible under law the person who associated cc0 with this work has waived all copyright and related or neighboring rights to this work",
+    ),
 }
 # Licence and the sentences it takes, in order; tried from top to bottom.
 RULES = (
@@ -84,9 +98,30 @@ RULES = (
 _HINT = r"(?i)licen[cs]|copyright|permission|redistribut|free software|warranty"
 
 
-def _normalised(sentence: Column) -> Column:
-    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(words, r"^(?:copyright|c copyright)\b (?:c |\d{4}).*", "copyright")
+# A line break inside a sentence: a lower-case letter follows, maybe after a comment mark.
+_WRAPPED = r"""[ \t]*\r?\n(?:[ \t]*(?:#+|//+|;+|--|%+)|[ \t]+\*)?[ \t]*(?=[a-z("])"""
+_ENDS = r"(?<=[.!?:])\s+|\s*[\r\n]+\s*"
+_COPYRIGHT = r"(?:c )?copyright (?:c |\d{4})[^|]*"
+
+# A copyright notice that runs into a licence sentence, as in texts without line breaks.
+_RUN_IN = (
+    r"([|] (?:c )?copyright (?:c |\d{4})[^|]*?) (?=(?:licensed under|released under|permission is hereby"
+    r"|permission to use|redistribution and use|this (?:program|project|work|source code form) is) )"
+)
+
+
+def _known_sentence() -> str:
+    """Pattern of all known sentences, longest first, in a text of ``_pieces``."""
+    texts = sorted((text for texts in SENTENCES.values() for text in texts), key=len, reverse=True)
+    return f"(?<=[|] )(?:{'|'.join(t.replace(' ', ' (?:[|] )?') for t in texts)}|{_COPYRIGHT})(?= [|])"
+
+
+def _pieces(text: Column) -> Column:
+    """The words and numbers of ``text`` in lower case, with ``|`` around each piece."""
+    joined = F.regexp_replace(F.translate(text, "|", " "), _WRAPPED, " ")
+    marked = F.concat(F.lit("|"), F.regexp_replace(joined, _ENDS, "|"), F.lit("|"))
+    words = F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}|]+", " ")
+    return F.regexp_replace(F.regexp_replace(words, r" ?[|][ |]*", " | "), _RUN_IN, "$1 | ")
 
 
 def licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,21 +130,24 @@ def licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     licence but are not in the table.
 
     Sentences end at ``.``, ``!``, ``?`` or ``:`` before white space, and at a
-    line break unless a lower-case letter follows. Null and empty texts have
-    no licences; repeated rows are returned as often as they occur; other
-    columns are ignored.
+    line break unless a lower-case letter follows; known sentences are also
+    found where they go on behind such a place. Null and empty texts have no
+    licences; repeated rows are returned as often as they occur; other columns
+    are ignored.
     """
     known = F.create_map(*(F.lit(x) for name, texts in SENTENCES.items() for text in texts for x in (text, name)))
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
-    # A line break inside a sentence is followed by a lower-case letter.
-    joined = F.regexp_replace(text, r"[ \t]*\r?\n[ \t]*(?=[a-z(\"])", " ")
-    split = F.split(joined, r"(?<=[.!?:])\s+|\s*[\r\n]+\s*")
-    sentences = F.when(text.rlike(_HINT), F.filter(split, lambda s: s.rlike(_HINT))).otherwise(F.array().cast("array<string>"))
-    rows = docs.select(docs[id_col].alias("doc_id"), F.transform(sentences, _normalised).alias("sentences"))
-    named = rows.select("doc_id", F.transform("sentences", lambda s: F.element_at(known, s)).alias("ids"))
+    rows = docs.select(docs[id_col].alias("doc_id"), F.when(text.rlike(_HINT), _pieces(text)).otherwise("").alias("pieces"))
+    pattern = _known_sentence()
+    found = F.regexp_extract_all("pieces", F.lit(pattern), F.lit(0))
+    named = rows.select(
+        "doc_id",
+        F.transform(found, lambda s: F.coalesce(F.element_at(known, F.replace(s, F.lit("| "), F.lit(""))), F.lit("copyright"))).alias("ids"),
+        F.size(F.filter(F.split(F.regexp_replace("pieces", pattern, ""), "[|]"), lambda s: s.rlike(_HINT))).alias("n_unknown"),
+    )
 
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f" {'  '.join(ids)} ").alias("ids")) for name, ids in RULES))
-    sequence = F.concat(F.lit(" "), F.array_join(F.filter("ids", lambda i: i.isNotNull()), "  "), F.lit(" "))
+    sequence = F.concat(F.lit(" "), F.array_join("ids", "  "), F.lit(" "))
     start = F.struct(sequence.alias("left"), F.array().cast("array<string>").alias("found"))
 
     def apply(state: Column, rule: Column) -> Column:
@@ -123,6 +161,6 @@ def licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return named.select(
         "doc_id",
         F.coalesce(matched, F.array().cast("array<string>")).alias("licences"),
-        F.filter("ids", lambda i: i.isNotNull()).alias("sentence_ids"),
-        F.size(F.filter("ids", lambda i: i.isNull())).alias("n_unknown"),
+        F.col("ids").alias("sentence_ids"),
+        "n_unknown",
     )
