@@ -3,8 +3,11 @@
 Known formats are matched by pattern. Other long strings are candidates for
 a sliding window that measures the Shannon entropy of its characters; the
 window's sum changes only by the count of the character that leaves and of
-the one that enters. A candidate is reported where a window reaches the
-threshold of its character class, unless the allow-list explains it.
+the one that enters. What is known already, spans of known formats and
+placeholder words that stand by themselves in a path, is cut out of a
+candidate first. The rest is reported where a window reaches the threshold of
+its character class, unless it is harmless as a whole or its random part
+holds a placeholder.
 
 Every row is handled by itself with built-in functions, so nothing is
 shuffled. Positions are code points, ends are exclusive.
@@ -35,13 +38,19 @@ WINDOW = 20
 STRETCH = 100
 # Bits per character in a window, by character class of the candidate.
 THRESHOLDS = (("[0-9a-fA-F]+", 3.0), ("[a-z0-9_-]+|[A-Z0-9_-]+", 3.6), (f"[{_PART}]+", 3.8))
-# Harmless strings: numbers, UUIDs, placeholders, alphabets, words joined by dashes.
+# Harmless strings: numbers, UUIDs, words joined by dashes.
 ALLOWED = (
     r"[0-9+/_=-]+",
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
-    r"(?i).*(example|sample|dummy|placeholder|changeme|x{6}|abcdefgh|12345678).*",
     r"[A-Za-z]+([/_-][A-Za-z]+)*[/_-]?[0-9]{1,4}",
 )
+# Placeholders and alphabets: a random part that holds one is no secret.
+PLACEHOLDER = "(?i:example|sample|dummy|placeholder|changeme|x{6}|abcdefgh|12345678)"
+# A word or number with a placeholder in it, between separators: it says nothing about what is beside it.
+_PLACEHOLDER_WORD = (
+    f"(?<![A-Za-z0-9])(?=[A-Za-z0-9]*?{PLACEHOLDER})"
+    "(?:[A-Za-z][a-z]*[0-9]{0,4}(?:[A-Z][a-z]+[0-9]{0,4}){0,8}|[A-Z]+|)[0-9]*(?![A-Za-z0-9])"
+)
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -129,8 +138,37 @@ def _random_windows(candidate: Column, threshold: Column) -> Column:
     return F.aggregate(F.transform(steps, counted), start, slide)
 
 
-def _random_strings(text: Column) -> Column:
-    """Spans of the candidates in ``text`` that are random and not allowed."""
+def _rest(m: Column, known: Column) -> Column:
+    """``start, found`` of what is left of candidate ``m`` without ``known`` spans and placeholder words."""
+    start, end = m["start"], m["start"] + F.char_length(m["found"])
+    inside = F.filter(known, lambda k: (k["start"] < end) & (start < k["end"]))
+    cuts = F.concat(
+        F.transform(inside, lambda k: F.struct(k["start"].alias("start"), k["end"].alias("end"))),
+        F.transform(
+            _located(m["found"], _PLACEHOLDER_WORD, 0),
+            lambda w: F.struct((start + w["start"]).alias("start"), (start + w["start"] + F.char_length(w["found"])).alias("end")),
+        ),
+        F.array(F.struct(end.alias("start"), end.alias("end"))),
+    )
+    none = F.struct(start.alias("at"), F.array().cast("array<struct<start:int,found:string>>").alias("out"))
+
+    def cut(state: Column, c: Column) -> Column:
+        at = state["at"]
+        part = F.substring(m["found"], at - start + 1, c["start"] - at)
+        # Separators beside a cut belong to neither side.
+        tail = F.when(at > start, F.ltrim(part, F.lit("/_=-"))).otherwise(part)
+        kept = F.when(c["start"] < end, F.rtrim(tail, F.lit("/_=-"))).otherwise(tail)
+        piece = F.struct((c["start"] - F.char_length(tail)).alias("start"), kept.alias("found"))
+        return F.struct(
+            F.greatest(at, c["end"]).alias("at"),
+            F.when(c["start"] > at, F.concat(state["out"], F.array(piece))).otherwise(state["out"]).alias("out"),
+        )
+
+    return F.aggregate(F.array_sort(cuts), none, cut, lambda state: state["out"])
+
+
+def _random_strings(text: Column, known: Column) -> Column:
+    """Spans of the candidates in ``text`` that are random and not explained, outside ``known`` spans."""
 
     def rated(m: Column) -> Column:
         threshold = F.lit(None).cast("double")
@@ -139,13 +177,17 @@ def _random_strings(text: Column) -> Column:
         return F.struct(m["start"].alias("start"), m["found"].alias("found"), threshold.alias("bits"))
 
     def judged(m: Column) -> Column:
-        return F.struct(m["start"].alias("start"), _random_part(m["found"], m["bits"]).alias("at"))
+        return F.struct(m["start"].alias("start"), m["found"].alias("found"), _random_part(m["found"], m["bits"]).alias("at"))
+
+    def unexplained(m: Column) -> Column:
+        first, last = m["at"]["first"], m["at"]["last"]
+        return first.isNotNull() & ~F.substring(m["found"], first + 1, last - first).rlike(PLACEHOLDER)
 
-    suspects = _located(text, CANDIDATE, 0)
+    suspects = F.flatten(F.transform(_located(text, CANDIDATE, 0), lambda m: _rest(m, known)))
     allowed = "|".join(f"(?:{pattern})" for pattern in ALLOWED)
-    suspects = F.filter(suspects, lambda m: ~m["found"].rlike(f"^(?:{allowed})$"))
+    suspects = F.filter(suspects, lambda m: m["found"].rlike(f"^{CANDIDATE}$") & ~m["found"].rlike(f"^(?:{allowed})$"))
     # The threshold is a value of its own, so that windows do not work it out again.
-    random = F.filter(F.transform(F.transform(suspects, rated), judged), lambda m: m["at"]["first"].isNotNull())
+    random = F.filter(F.transform(F.transform(suspects, rated), judged), unexplained)
     return F.transform(random, lambda m: _span(m["start"] + m["at"]["first"], m["start"] + m["at"]["last"], ENTROPY, len(FORMATS)))
 
 
@@ -173,9 +215,8 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     rows = docs.select(docs[id_col].alias("doc_id"), text.alias("text"))
     kinds = [kind for kind, *_ in FORMATS]
     known = [_known_format(F.col("text"), rank).cast(_SPANS).alias(kind) for rank, kind in enumerate(kinds)]
-    found = rows.select("doc_id", *known, _random_strings(F.col("text")).cast(_SPANS).alias(ENTROPY))
-    found = found.withColumn("base", F.concat(*kinds))
-    new = F.filter(ENTROPY, lambda e: ~F.exists("base", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
+    found = rows.select("doc_id", "text", *known).withColumn("base", F.concat(*kinds))
+    new = _random_strings(F.col("text"), F.col("base")).cast(_SPANS)
     return found.select(
         "doc_id",
         *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
