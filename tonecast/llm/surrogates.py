@@ -8,6 +8,10 @@ strings of that form, so the same person gets the same surrogate in every
 document, and two persons never share one. Where a replacement could meet a
 listed given name, it is checked and moved on.
 
+Persons are found by title, by given name, and by what stands around a name:
+a label, an introduction, a greeting or the person's own address. Every other
+mention of a name found in a text is then replaced in the same way.
+
 Each text is handled by itself in Spark tasks; without the key the
 originals cannot be recovered.
 """
@@ -35,19 +39,52 @@ GIVEN_NAMES = {
     ("m", "cyrillic"): "Александр Алексей Андрей Борис Виктор Владимир Дмитрий Иван Игорь Михаил Николай Олег Павел Пётр Сергей Фёдор Юрий".split(),
 }
 _NAMES = {name: names for names in GIVEN_NAMES.values() for name in names}
-_TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra?)"
-_WORD = r"[A-ZÀ-ÖØ-ÞА-ЯЁΑ-Ω][^\W\d_]+"
+_TITLES = r"(?:Mr|Mrs|Ms|Miss|Sir|Dr|Prof|Professor|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Señorita|Sra?|Srta|Господин|Госпожа)"
+_CAPITAL = "[A-ZÀ-ÖØ-ÞА-ЯЁΑ-ΩΆΈ-Ώ]"
+_PLAIN = rf"{_CAPITAL}[^\W\d_]+"
+_WORD = rf"(?:{_CAPITAL}['’])?{_PLAIN}(?:-{_PLAIN})*"
+_PARTICLES = r"(?:(?:von|van|vom|zu|de|der|den|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter)[ ])*"
+_GIVEN = rf"(?:{'|'.join(_NAMES)})(?![^\W\d_])(?:-{_PLAIN})*"
+_MORE = rf"(?:(?:{_GIVEN}|{_CAPITAL}\.)[ ])*{_PARTICLES}{_WORD}"
+_FULL = rf"{_WORD}(?:[ ]{_CAPITAL}\.)*[ ]{_PARTICLES}{_WORD}"
+# What comes before a name, whatever the name is.
+_BEFORE_NAME = re.compile(
+    r"\b(?:(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
+    r"|(?:Best|Kind|Warm) regards,|Sincerely,|Grüßen?,?|Cordialement,|Atentamente,|Saludos,)\s+"
+    r"|(?:[Nn]ame|Nom|Nombre|Имя|ФИО|Customer|Patient|Patientin|Kunde|Kundin|Client|Cliente|Contact|Signed)[ ]?:[ ]*)"
+    rf"(?P<name>{_FULL}|{_WORD})"
+)
+_GREETED = re.compile(rf"\b(?:Dear|Hi|Hello|Lieber?|Hallo|Cher|Chère|Bonjour|Querid[oa]|Hola)[ ](?P<name>{_FULL}|{_WORD})(?=[,!])")
+_ADDRESSED = re.compile(rf"\b(?P<name>{_FULL})(?=,?[ ]?[<(\[]?(?:mailto:)?[\w.%+-]+@)")
+_PAIR = re.compile(rf"(?=\b(?P<name>(?P<first>{_PLAIN})[ ](?P<last>{_PLAIN}))\b)")
+# Capitalised words that may stand where a name does, or right behind one.
+_NO_NAMES = frozenset(
+    "Sir Madam All Everyone Team Friends Colleagues Customer Customers There World Support Sales The This That He She It They We You And But"
+    " In On At For Contact Email Mail Write Please Damen Herren Kunde Kundin Kollegen Alle Der Die Das Er Sie Es Und Aber Welt Tous Toutes"
+    " Le La Les Il Elle Client Cliente Clientes Amigos Todos El Los Las".split()
+)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_PHONE = re.compile(
+    r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)"
+    # With a country code: up to 15 digits in groups of any size.
+    r"|(?:\+[1-9]|00[1-9](?=\d{0,2}[ .-]))(?:[ .()/-]{0,2}\d){7,14}(?!\d)"
+    # With a leading zero and an area code, but no date and no social security number.
+    r"|(?!\d\d[ /-]\d\d[ /-](?:19|20)\d\d|\d{3}-\d\d-\d{4})(?=\(?\d{2,5}\)?[ /-])\(?0[1-9](?:(?:\)[ ]?|[ /-])?\d){7,9}(?![\d:]))"
+)
 # Kind, text that must occur for a search to make sense, pattern.
 KINDS = (
     ("email", "@", re.compile(r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")),
     ("ip", ".", re.compile(rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)")),
-    ("phone", "", re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)")),
+    ("phone", "", _PHONE),
     ("ssn", "-", re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])")),
     ("card", "", re.compile(r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)")),
-    ("person", "", re.compile(rf"\b(?:{_TITLES}\.?[ ]{_WORD}(?:[ ]{_WORD})?|(?:{'|'.join(_NAMES)})[ ]{_WORD})")),
+    ("person", "", re.compile(rf"\b(?={_CAPITAL})(?:(?:{_TITLES}\.?[ ])+{_MORE}(?:[ ]{_PARTICLES}{_WORD})?|{_GIVEN}[ ]{_MORE})")),
 )
 
+_TITLED = re.compile(rf"(?:{_TITLES}\.?[ ])*")
+# Words of a name but for particles such as "von".
+_NAME_PART = re.compile(rf"(?<![^\W\d_]){_CAPITAL}[^\W\d_]*")
+
 
 def permuted(number: int, size: int, key: bytes, tweak: str) -> int:
     """A keyed permutation of the numbers below ``size``."""
@@ -94,6 +131,8 @@ def _card(text: str, key: bytes) -> str:
 
 
 def _name(word: str, key: bytes) -> str:
+    if len(word) > 1 and word.isupper() and word.capitalize().upper() == word:
+        return _name(word.capitalize(), key).upper()
     if word in _NAMES:
         names = _NAMES[word]
         return names[permuted(names.index(word), len(names), key, "given")]
@@ -117,21 +156,28 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "card":
         return _card(text, key)
     if kind == "person":
-        words = text.split(" ")
-        start = 1 if re.fullmatch(_TITLES + r"\.?", words[0]) else 0
-        return " ".join(words[:start] + [_name(w, key) for w in words[start:]])
+        start = _TITLED.match(text).end()
+        return text[:start] + _NAME_PART.sub(lambda m: _name(m[0], key), text[start:])
     return alike(text, key, kind)
 
 
-def entities(text: str) -> list[tuple[int, int, str]]:
-    """``start, end, kind`` of the entities in a text; where two overlap, the earlier kind counts."""
-    found: list[tuple[int, int, str]] = []
-    for kind, hint, pattern in KINDS:
-        if hint in text:
-            found += [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
+def _named_by_context(text: str, addresses: list[str]) -> Iterator[tuple[int, int]]:
+    """Names without a title or listed given name that their surroundings give away."""
+    patterns = [_BEFORE_NAME, _GREETED, *([_ADDRESSED] if addresses else [])]
+    for m in (m for pattern in patterns for m in pattern.finditer(text)):
+        if _NO_NAMES.isdisjoint(m["name"].split(" ")):
+            yield m.span("name")
+    owners = {re.sub(r"[\W\d_]", "", address.split("@")[0]).lower() for address in addresses}
+    for m in _PAIR.finditer(text) if owners else ():
+        a, b = m["first"].lower(), m["last"].lower()
+        if not owners.isdisjoint((a + b, b + a, a[0] + b, a + b[0], b + a[0])):
+            yield m.span("name")
+
+
+def _without_overlaps(found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     order = {kind: i for i, (kind, *_) in enumerate(KINDS)}
     kept: list[tuple[int, int, str]] = []
-    for span in sorted(found, key=lambda s: (s[0], order[s[2]])):
+    for span in sorted(found, key=lambda s: (s[0], order[s[2]], -s[1])):
         if kept and span[0] < kept[-1][1]:
             if order[span[2]] < order[kept[-1][2]]:
                 kept[-1] = span
@@ -140,6 +186,29 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return kept
 
 
+def entities(text: str) -> list[tuple[int, int, str]]:
+    """``start, end, kind`` of the entities in a text; where two overlap, the earlier kind counts."""
+    found: list[tuple[int, int, str]] = []
+    for kind, hint, pattern in KINDS:
+        if hint in text:
+            found += [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
+    addresses = [text[a:b] for a, b, kind in found if kind == "email"]
+    found += [(a, b, "person") for a, b in _named_by_context(text, addresses)]
+    kept = _without_overlaps(found)
+    persons = [text[a:b] for a, b, kind in kept if kind == "person"]
+    names = {n for p in persons for n in _NAME_PART.findall(p[_TITLED.match(p).end() :]) if len(n) > 1} - _NO_NAMES
+    if not names:
+        return kept
+    # Other mentions, also in capitals or with a genitive s.
+    forms = sorted(names | {n.upper() for n in names} | {n.capitalize() for n in names if n.isupper()}, key=len, reverse=True)
+    mention = re.compile(rf"(?<![^\W_])(?:{'|'.join(forms)})(?=s?(?![^\W_]))")
+    free, at = [], 0
+    for a, b in [*((a, b) for a, b, _ in kept), (len(text), len(text))]:
+        free += [(m.start(), m.end(), "person") for m in mention.finditer(text, at, a)]
+        at = b
+    return sorted(kept + free)
+
+
 def with_surrogates(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``text`` with surrogates, and how many
     entities were replaced as ``n_<kind>``.
