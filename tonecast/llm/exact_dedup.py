@@ -1,4 +1,4 @@
-"""Exact deduplication by a tree merge of sorted digest runs.
+"""Exact deduplication by a tree merge of digest runs.
 
 Each input partition is one run: its documents' digests, reduced to one
 record per text. In each round ``fan_in`` neighbouring runs are merged into
