@@ -20,10 +20,12 @@ from tonecast.llm.exact_dedup import exact_duplicates
 from tonecast.llm.language_id import LanguageFilter, fit_language_filter, identify_languages
 from tonecast.llm.licence_scan import licences
 from tonecast.llm.packing import pack
+from tonecast.llm.prefix_trie import conversation_sequences, ended_conversations, prefix_trie
 from tonecast.llm.quality import fit_quality_model, score_quality
 from tonecast.llm.secret_scan import secrets
 from tonecast.llm.simhash import near_duplicates
 from tonecast.llm.surrogates import with_surrogates
+from tonecast.session import stored
 from tonecast.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
@@ -107,3 +109,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def longest_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Render the conversations that are not the beginning of a longer one."""
     return chat_texts(read_table(spark, folder, "conversations"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The prefix trie of conversations, with a digest of those that end at each node."""
+    sequences = stored(conversation_sequences(turns, conversations), "conversation_sequences")
+    nodes = prefix_trie(sequences)
+    # Nodes where no conversation ends get keys of their own, so that they are spread.
+    ended = F.coalesce("sequence", F.concat_ws(":", "conv_id", "depth"))
+    found = nodes.withColumn("sequence", ended).join(ended_conversations(sequences), "sequence", "left")
+    return found.drop("sequence").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
