@@ -24,6 +24,7 @@ from tonecast.llm.prefix_trie import conversation_sequences, ended_conversations
 from tonecast.llm.quality import fit_quality_model, score_quality
 from tonecast.llm.secret_scan import secrets
 from tonecast.llm.simhash import near_duplicates
+from tonecast.llm.substring_dedup import without_repeats
 from tonecast.llm.surrogates import with_surrogates
 from tonecast.session import stored
 from tonecast.sources.tables import read_table
@@ -111,6 +112,12 @@ def longest_chats(spark: SparkSession, folder: str) -> DataFrame:
     return chat_texts(read_table(spark, folder, "conversations"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every passage of 20 words or more that occurs earlier."""
+    kept = without_repeats(read_table(spark, folder, "documents"), length=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """The prefix trie of conversations, with a digest of those that end at each node."""
     sequences = stored(conversation_sequences(turns, conversations), "conversation_sequences")
