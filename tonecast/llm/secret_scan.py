@@ -15,6 +15,8 @@ shuffled. Positions are code points, ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ THRESHOLDS = (("[0-9a-fA-F]+", 3.0), ("[a-z0-9_-]+|[A-Z0-9_-]+", 3.6), (f"[{_PAR
 ALLOWED = (
     r"[0-9+/_=-]+",
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
-    r"[A-Za-z]+([/_-][A-Za-z]+)*[/_-]?[0-9]{1,4}",
+    # Possessive, as a repeated group that can give back would use the stack for each word.
+    r"[A-Za-z]+(?:[/_-][A-Za-z]+)*+[/_-]?[0-9]{1,4}",
 )
 # Placeholders and alphabets: a random part that holds one is no secret.
 PLACEHOLDER = "(?i:example|sample|dummy|placeholder|changeme|x{6}|abcdefgh|12345678)"
@@ -52,6 +55,21 @@ _PLACEHOLDER_WORD = (
     "(?:[A-Za-z][a-z]*[0-9]{0,4}(?:[A-Z][a-z]+[0-9]{0,4}){0,8}|[A-Z]+|)[0-9]*(?![A-Za-z0-9])"
 )
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+_MATCHES = "array<struct<start:int,found:string,part:string>>"
+# Lists are built and searched in blocks of this size, so that a text with many
+# matches takes time in proportion to them.
+_BLOCK = 128
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    count = F.ceil(F.size(items) / _BLOCK).cast("int")
+    starts = F.filter(F.sequence(F.lit(0), count), lambda i: i < count)
+    return F.transform(starts, lambda i: F.slice(items, i * _BLOCK + 1, F.lit(_BLOCK)))
 
 
 def _located(text: Column, pattern: str, group: int) -> Column:
@@ -60,7 +78,6 @@ def _located(text: Column, pattern: str, group: int) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     matches = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("found"), parts.alias("part")), lambda m: m["found"].isNotNull())
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,found:string,part:string>>").alias("out"))
 
     def add(state: Column, m: Column) -> Column:
         start = state["at"] + F.char_length(m["gap"])
@@ -69,8 +86,17 @@ def _located(text: Column, pattern: str, group: int) -> Column:
             (start + F.char_length(m["found"])).alias("at"), F.concat(state["out"], F.array(match)).alias("out")
         )
 
-    all_matches = F.aggregate(matches, empty, add, lambda state: state["out"])
-    return F.when(text.rlike(pattern), all_matches).otherwise(F.array().cast("array<struct<start:int,found:string,part:string>>"))
+    def begun(at: Column, kind: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(kind).alias("out"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        return _with(
+            F.aggregate(block, begun(state["at"], _MATCHES), add),
+            lambda added: F.struct(added["at"].alias("at"), F.concat(state["out"], F.array(added["out"])).alias("out")),
+        )
+
+    all_matches = F.aggregate(_with(matches, _blocks), begun(F.lit(0), f"array<{_MATCHES}>"), add_block, lambda state: F.flatten(state["out"]))
+    return F.when(text.rlike(pattern), all_matches).otherwise(F.array().cast(_MATCHES))
 
 
 def _span(start: Column, end: Column, kind: str, rank: int) -> Column:
@@ -138,10 +164,18 @@ def _random_windows(candidate: Column, threshold: Column) -> Column:
     return F.aggregate(F.transform(steps, counted), start, slide)
 
 
+def _searchable(spans: Column) -> Column:
+    """Sorted ``spans`` in blocks, each with the ``start`` and ``end`` that it covers."""
+    block = lambda b: F.struct(b[0]["start"].alias("start"), F.array_max(b["end"]).alias("end"), b.alias("spans"))
+    return F.transform(_with(F.array_sort(spans), _blocks), block)
+
+
 def _rest(m: Column, known: Column) -> Column:
-    """``start, found`` of what is left of candidate ``m`` without ``known`` spans and placeholder words."""
+    """``start, found`` of what is left of candidate ``m`` without ``known`` spans
+    (``_searchable``) and placeholder words."""
     start, end = m["start"], m["start"] + F.char_length(m["found"])
-    inside = F.filter(known, lambda k: (k["start"] < end) & (start < k["end"]))
+    meets = lambda k: (k["start"] < end) & (start < k["end"])
+    inside = F.filter(F.flatten(F.filter(known, meets)["spans"]), meets)
     cuts = F.concat(
         F.transform(inside, lambda k: F.struct(k["start"].alias("start"), k["end"].alias("end"))),
         F.transform(
@@ -183,7 +217,8 @@ def _random_strings(text: Column, known: Column) -> Column:
         first, last = m["at"]["first"], m["at"]["last"]
         return first.isNotNull() & ~F.substring(m["found"], first + 1, last - first).rlike(PLACEHOLDER)
 
-    suspects = F.flatten(F.transform(_located(text, CANDIDATE, 0), lambda m: _rest(m, known)))
+    candidates = _located(text, CANDIDATE, 0)
+    suspects = F.flatten(_with(_searchable(known), lambda spans: F.transform(candidates, lambda m: _rest(m, spans))))
     allowed = "|".join(f"(?:{pattern})" for pattern in ALLOWED)
     suspects = F.filter(suspects, lambda m: m["found"].rlike(f"^{CANDIDATE}$") & ~m["found"].rlike(f"^(?:{allowed})$"))
     # The threshold is a value of its own, so that windows do not work it out again.
