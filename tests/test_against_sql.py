@@ -42,6 +42,8 @@ JOBS = {
     "sentiment_trend": jobs.sentiment_trend_job,
     "minute_sentiment_series": jobs.minute_sentiment_series_job,
     "latest_headlines": jobs.latest_headlines_job,
+    "sentiment_subtotals": jobs.sentiment_subtotals_job,
+    "trend_at_landing": jobs.trend_at_landing_job,
     "term_counts": jobs.term_counts_job,
     "fold_term_variants": jobs.fold_term_variants_job,
     "collocations": jobs.collocations_job,

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tempfile
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -13,9 +14,9 @@ import pytest
 from pyspark.ml.feature import HashingTF
 
 from tonecast.functions.columns import clean_text, decode_prediction, format_percent
-from tonecast.operators import corpus, features, reports
+from tonecast.operators import corpus, features, outlets, reports
 from tonecast.sources.feeds import drop_empty_headlines, extract_headlines, failed_feed_polls
-from tonecast.session import shared_checkpoints
+from tonecast.sources.landing import read_landed_lines, write_headline_lines
 
 
 def test_parse_splits_at_first_comma_only(spark):
@@ -224,8 +225,40 @@ def test_latest_headlines_break_ties_by_text(spark):
     assert got == [(r[0], r[1]) for r in want]
 
 
-def test_shared_checkpoints_keeps_the_context_folder(spark):
-    before = spark.sparkContext.getCheckpointDir()
-    assert before
-    assert shared_checkpoints(spark) == before
-    assert spark.sparkContext.getCheckpointDir() == before
+def test_fresh_headlines_are_exact_while_few(spark):
+    day = datetime(2024, 1, 1)
+    listed = [(0, "a"), (0, "a"), (0, ""), (1, "a"), (1, "b"), (6, "c"), (7, "a"), (7, "b"), (8, "b"), (20, "a"), (20, None)]
+    rows = [(day + timedelta(days=d), v, source) for source in ("X", None) for d, v in listed]
+    df = spark.createDataFrame(rows, "timestamp timestamp, value string, source string")
+    got = outlets.fresh_headlines(outlets.headline_sketches(df)).orderBy("day").collect()
+    want = {0: (2, 2, 2), 1: (2, 3, 1), 6: (1, 4, 1), 7: (2, 3, 0), 8: (1, 3, 0), 20: (1, 1, 1)}
+    assert {(r["day"] - day.date()).days: (r["n_day"], r["n_week"], r["n_fresh"]) for r in got} == want
+    assert {r["source"] for r in got} == {"X"}
+
+
+def test_classes_are_cut_by_text_alone(spark):
+    rows = [("positive", f"positive,t{i % 7}") for i in range(70)] + [("negative", f"negative,{i}") for i in range(25)]
+    kept = []
+    for seed in range(3):
+        random.Random(seed).shuffle(rows)
+        df = spark.createDataFrame(rows, "sentiment string, value string").repartition(seed + 1)
+        kept.append(Counter(map(tuple, corpus.limit_per_class_by_text(df, 25).collect())))
+    assert kept[0] == kept[1] == kept[2]
+    assert Counter(s for s, _ in kept[0].elements()) == {"positive": 25, "negative": 25}
+    assert not kept[0] - Counter(rows)
+
+
+def test_bodies_followed_by_more_text_are_invalid(spark):
+    good = '{"articles":[{"title":"x"}]}'
+    bodies = [good, good + "]}]", good + "]", good + " junk", good + ",0", f" {good}\n"]
+    df = spark.createDataFrame([(i, datetime(2024, 1, 1), 200, b) for i, b in enumerate(bodies)], "poll_id int, fetched_at timestamp, http_status int, body string")
+    assert [r["poll_id"] for r in extract_headlines(df).orderBy("poll_id").collect()] == [0, 5]
+    assert {r["poll_id"]: r["reason"] for r in failed_feed_polls(df).collect()} == dict.fromkeys([1, 2, 3, 4], "bad_body")
+
+
+def test_titles_with_a_byte_order_mark_read_back_unchanged(spark):
+    titles = ["﻿a", "﻿﻿b", "c", "﻿"]
+    for parts in (1, 4):
+        folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/landed"
+        write_headline_lines(spark.createDataFrame([(t,) for t in titles], "value string").repartition(parts), folder)
+        assert sorted(r["value"] for r in read_landed_lines(spark, folder).collect()) == sorted(titles)

@@ -109,6 +109,27 @@ def limit_per_class(df: DataFrame, n: int, by: str = "sentiment", order: str = "
     return kept.where(key <= F.col("_cut")).drop("_cut")
 
 
+def limit_per_class_by_text(df: DataFrame, n: int, by: str = "sentiment", text: str = "value") -> DataFrame:
+    """Keep ``n`` rows of each ``by`` value, chosen by nothing but their ``text``.
+
+    For tables without a key. The texts are taken in the order of a hash, so the
+    choice does not depend on the order of rows or files. Repeated texts count
+    separately; of the last text that fits, as many copies stay as there is room
+    for. There must be few classes.
+    """
+    keyed = df.withColumn("_key", F.xxhash64(text))
+    kept = stored(limit_per_class(keyed, n, by=by, order="_key"), "class_texts")
+    last = kept.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), F.max("_key").alias("_key"))
+    for row in last.where(F.col("rows") > n).collect():
+        at_cut = (F.col(by) == row[by]) & (F.col("_key") == row["_key"])
+        room = kept.where(at_cut).count() - (row["rows"] - n)
+        # The copies are equal, so one row stands for all.
+        one = kept.where(at_cut).orderBy(text).limit(1)
+        copies = one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(room)))).drop("_copy")
+        kept = kept.where(~at_cut).unionByName(copies)
+    return kept.drop("_key")
+
+
 def balance_classes(df: DataFrame, order: str = "line_id", m: int | None = None) -> DataFrame:
     """Both classes cut to the minority size ``m``: ``2 * m`` rows, duplicates kept.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.functions.columns import clean_text, decode_prediction
-from tonecast.operators.corpus import TRAINING_CLASSES, filter_sentiment, limit_per_class, parse_labeled_lines
+from tonecast.operators.corpus import TRAINING_CLASSES, filter_sentiment, limit_per_class, limit_per_class_by_text, parse_labeled_lines
 from tonecast.operators.features import NUM_FEATURES, hashing_tf
 
 _CLEANED_OR_EMPTY = "_cleaned_or_empty"
@@ -113,21 +113,25 @@ def classifier_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 100) -
 
 
 def training_rows(
-    lines: DataFrame, order: str = "line_id", classes: Sequence[str] = TRAINING_CLASSES
+    lines: DataFrame, order: str | None = "line_id", classes: Sequence[str] = TRAINING_CLASSES
 ) -> tuple[DataFrame, int]:
     """The rows of ``classes``, balanced, and the size of each class.
 
+    Larger classes are cut by ``order``, an integer key, or without one by the
+    lines' text.
+
     Raises ``ValueError`` when a class has no usable line.
     """
     usable = filter_sentiment(parse_labeled_lines(lines), *classes).where(F.col("text").isNotNull())
     sizes = [row["count"] for row in usable.groupBy("sentiment").count().collect()]
     if len(sizes) < len(classes):
         raise ValueError(f"cannot train: not every one of the classes {', '.join(classes)} has a usable line")
-    return limit_per_class(usable, min(sizes), order=order), min(sizes)
+    cut = limit_per_class(usable, min(sizes), order=order) if order else limit_per_class_by_text(usable, min(sizes))
+    return cut, min(sizes)
 
 
 def train_model(
-    lines: DataFrame, order: str = "line_id", num_features: int = NUM_FEATURES, classes: Sequence[str] = TRAINING_CLASSES
+    lines: DataFrame, order: str | None = "line_id", num_features: int = NUM_FEATURES, classes: Sequence[str] = TRAINING_CLASSES
 ) -> SentimentModel:
     """Fit the classifier on the balanced lines of a labelled-lines table.
 

@@ -148,13 +148,35 @@ def sentiment_trend(
 
 def minute_sentiment_series(df: DataFrame, ts: str = "timestamp", periods: int = 3) -> DataFrame:
     """``timestamp, net_sentiment, trend``: the gap-filled per-minute series with its trend."""
+    return filled_series(net_sentiment(df, ts), periods)
+
+
+def filled_series(net: DataFrame, periods: int = 3) -> DataFrame:
+    """``minute_sentiment_series`` of a table of ``net_sentiment``."""
     # One row per minute, read for its bounds, the gaps and the trend.
-    net = stored(net_sentiment(df, ts), "net_sentiment")
-    return sentiment_trend(fill_time_gaps(net), periods).select(
+    return sentiment_trend(fill_time_gaps(stored(net, "net_sentiment")), periods).select(
         "timestamp", "net_sentiment", "trend"
     )
 
 
+def trend_at_landing(lines: DataFrame, series: DataFrame, time_col: str = "landed_at") -> DataFrame:
+    """``line_id``, ``time_col``, ``minute, trend``: the trend that was known when each line landed.
+
+    ``series`` is a ``minute_sentiment_series``; a minute is known once it has
+    ended. As no minute is missing between its first and last, the one to look up
+    follows from the time alone: the minute before the landing's, or the last one
+    for lines that landed later. Lines that landed before the first minute had
+    ended get nulls.
+    """
+    known = series.select(F.col("timestamp").alias("minute"), "trend")
+    last = F.coalesce(series.select(F.max("timestamp")).scalar(), F.lit(0).cast("timestamp"))
+    before = F.least(bucket_start(F.col(time_col) - F.expr("INTERVAL 1 MINUTE")), last)
+    landed = lines.select("line_id", time_col, before.alias("minute"))
+    found = known.withColumn("known", F.lit(True))
+    minute = F.when(F.col("known"), F.col("minute")).alias("minute")
+    return landed.join(found, "minute", "left").select("line_id", time_col, minute, "trend")
+
+
 def latest_headlines(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` newest rows: time descending, then headline (nulls first) and label.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonecast.operators.corpus import TRAINING_CLASSES
-from tonecast.session import shared_checkpoints
+from tonecast.session import stored
 
 # A word: a Unicode letter, digit or underscore, then any of those or the
 # ASCII apostrophe. Everything else, curly quotes included, separates words.
@@ -57,15 +57,13 @@ def _drop_stop(df: DataFrame, stop_terms: DataFrame, word: Column) -> DataFrame:
     return df.join(stop, F.lower(word) == stop["_stop"], "left_anti")
 
 
-def word_and_pair_counts(df: DataFrame, stop_terms: DataFrame, pairs: bool = True) -> DataFrame:
+def count_words(df: DataFrame, pairs: bool = True) -> DataFrame:
     """``sentiment, w1, w2, n``: occurrences per class of each word spelling
     (``w2`` null) and, with ``pairs``, of each adjacent pair of words within
-    one headline.
+    one headline, stop words included.
 
     Words and pairs are counted in one pass with one map-side-combined
-    shuffle. Pairs are formed before stop words go; stop words are then
-    removed from the counted vocabulary, which gives the same counts as
-    removing them from every occurrence at a fraction of the rows.
+    shuffle. The counts of several tables add up to those of their union.
     """
     words = headline_words(df)
     entries = F.transform("words", lambda w: F.struct(w.alias("w1"), F.lit(None).cast("string").alias("w2")))
@@ -78,11 +76,18 @@ def word_and_pair_counts(df: DataFrame, stop_terms: DataFrame, pairs: bool = Tru
         )
         entries = F.concat(entries, F.filter(adjacent, lambda p: p["w2"].isNotNull()))
     exploded = words.select("sentiment", F.explode(entries).alias("e"))
-    counts = exploded.groupBy("sentiment", F.col("e.w1").alias("w1"), F.col("e.w2").alias("w2")).agg(
+    return exploded.groupBy("sentiment", F.col("e.w1").alias("w1"), F.col("e.w2").alias("w2")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    kept = _drop_stop(counts, stop_terms, F.col("w1"))
-    return _drop_stop(kept, stop_terms, F.col("w2")) if pairs else kept
+
+
+def drop_stop_terms(counts: DataFrame, stop_terms: DataFrame) -> DataFrame:
+    """``count_words`` without the stop words and the pairs that hold one.
+
+    Removing them from the counted vocabulary gives the same counts as removing
+    them from every occurrence, at a fraction of the rows.
+    """
+    return _drop_stop(_drop_stop(counts, stop_terms, F.col("w1")), stop_terms, F.col("w2"))
 
 
 def _unigrams(counts: DataFrame) -> DataFrame:
@@ -97,7 +102,7 @@ def _bigrams(counts: DataFrame) -> DataFrame:
 
 def term_counts(df: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """``sentiment, term, n``: occurrences of each word spelling per class, stop words out."""
-    return _unigrams(word_and_pair_counts(df, stop_terms, pairs=False))
+    return _unigrams(_drop_stop(count_words(df, pairs=False), stop_terms, F.col("w1")))
 
 
 def _fold_spellings(counts: DataFrame) -> DataFrame:
@@ -162,13 +167,13 @@ def phrase_score(c12: Column, c1: Column, c2: Column, total: Column) -> Column:
     return F.when((c1 == total) | (c2 == total), F.lit(0.0)).otherwise(score)
 
 
-def _phrases(df: DataFrame, stop_terms: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Folded word groups and the scored phrases with the groups of their words."""
+def _phrases(counts: DataFrame, stop_terms: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Folded word groups and the scored phrases with the groups of their words,
+    from ``count_words``."""
     # Every later step reads this vocabulary-sized table, some several
-    # times; it is written once to the shared checkpoint folder instead of
-    # recounting the headlines for each reader.
-    shared_checkpoints(df.sparkSession)
-    counts = word_and_pair_counts(df, stop_terms).checkpoint()
+    # times; it is written once instead of recounting the headlines for each
+    # reader.
+    counts = stored(drop_stop_terms(counts, stop_terms), "word_counts")
     unigram_counts = _unigrams(counts)
     spellings = _fold_spellings(unigram_counts)
     groups = _folded_groups(unigram_counts)
@@ -201,10 +206,9 @@ def _phrases(df: DataFrame, stop_terms: DataFrame, threshold: float) -> tuple[Da
 def collocations(df: DataFrame, stop_terms: DataFrame, threshold: float = PHRASE_THRESHOLD) -> DataFrame:
     """``sentiment, term, n, score``: folded word pairs scoring above ``threshold``.
 
-    The word and pair counts are checkpointed, so the session needs a
-    checkpoint folder (``spark.checkpoint.dir``) that every executor reaches.
+    The word and pair counts are stored in the session's shared folder.
     """
-    return _phrases(df, stop_terms, threshold)[1].select("sentiment", "term", "n", "score")
+    return _phrases(count_words(df), stop_terms, threshold)[1].select("sentiment", "term", "n", "score")
 
 
 def top_terms(
@@ -217,7 +221,14 @@ def top_terms(
     term, and ``weight`` is ``n`` over the largest kept ``n`` of the class.
     The per-class limit is applied inside each task before the shuffle.
     """
-    groups, phrases = _phrases(df, stop_terms, threshold)
+    return top_counted_terms(count_words(df), stop_terms, k, threshold)
+
+
+def top_counted_terms(
+    counts: DataFrame, stop_terms: DataFrame, k: int = 200, threshold: float = PHRASE_THRESHOLD
+) -> DataFrame:
+    """``top_terms`` of headlines whose words have been counted by ``count_words``."""
+    groups, phrases = _phrases(counts, stop_terms, threshold)
     taken = (
         phrases.select("sentiment", F.explode(F.array("g1", "g2")).alias("_group"), "n")
         .groupBy("sentiment", "_group")

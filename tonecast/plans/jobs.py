@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecast.functions.columns import clean_text, decode_prediction, to_event_time
-from tonecast.operators import corpus, features, reports, terms
+from tonecast.operators import corpus, features, outlets, reports, terms
 from tonecast.operators.evaluation import cross_validate
 from tonecast.operators.model import SentimentModel, decoded_sentiment, fitted_classes, predict_sentiment, train_model
 from tonecast.plans.report import refresh_report
 from tonecast.session import run_folder, stored
 from tonecast.sources.feeds import drop_empty_headlines, extract_headlines, failed_feed_polls, landable_titles
 from tonecast.sources.landing import read_landed_lines, write_headline_lines
-from tonecast.sources.tables import read_results, read_table, table_path
+from tonecast.sources.tables import read_labeled_lines, read_results, read_table, table_path
 from tonecast.streaming.aggregates import (
     read_stream_kpis,
     read_stream_net_sentiment,
@@ -45,6 +45,12 @@ from tonecast.streaming.jobs import (
     write_numbered_batches,
     write_scored_stream,
 )
+from tonecast.streaming.stories import (
+    read_landing_delays,
+    read_story_lifetimes,
+    start_landing_matches,
+    start_story_tracking,
+)
 
 # Path and files of a training table, and where its model was saved.
 _MODELS: dict[tuple[str, str, str], str] = {}
@@ -80,6 +86,14 @@ def train_and_save(spark: SparkSession, folder: str) -> str:
     return path
 
 
+def train_from_text_files(spark: SparkSession, path: str) -> str:
+    """Fit the classifier on plain ``label,text`` files in ``path``, which need no
+    line identifiers; the path it was saved under."""
+    saved = run_folder(spark, "model")
+    train_model(read_labeled_lines(spark, path, fmt="text"), order=None).save(saved)
+    return saved
+
+
 def fitted_model(spark: SparkSession, folder: str) -> SentimentModel:
     """The classifier of ``folder``'s training lines as they are now: the one
     saved last if their files have not changed since, else a new one."""
@@ -317,6 +331,30 @@ def score_headline_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return score_headline_stream_into(spark, lines, model, target, run_folder(spark, "checkpoint"))
 
 
+# ---- stories of the feed ------------------------------------------------
+
+
+def story_lifetimes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the polls as a stream: when each story entered the feed, left it and came back."""
+    target = run_folder(spark, "sightings")
+    run_to_end(start_story_tracking(parquet_table_stream(spark, folder, "feed_polls"), target, run_folder(spark, "checkpoint")))
+    return read_story_lifetimes(spark, target)
+
+
+def landing_delay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Match streamed lines to streamed polls: how long after its poll each line landed."""
+    target = run_folder(spark, "landing_matches")
+    polls, lines = (parquet_table_stream(spark, folder, name) for name in ("feed_polls", "headline_lines"))
+    run_to_end(start_landing_matches(polls, lines, target, run_folder(spark, "checkpoint")))
+    return read_landing_delays(spark, target)
+
+
+def trend_at_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentiment trend that was known when each headline landed."""
+    series = stored(reports.minute_sentiment_series(_results(spark, folder)), "series")
+    return reports.trend_at_landing(_table(spark, folder, "headline_lines"), series)
+
+
 # ---- scored results -----------------------------------------------------
 
 
@@ -401,6 +439,16 @@ def stream_net_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_stream_net_sentiment(spark, target)
 
 
+def sentiment_subtotals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return outlets.sentiment_subtotals(_table(spark, folder, "scored_headlines"))
+
+
+def fresh_headlines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a sketch per outlet and day, then report different and new headlines from those alone."""
+    sketches = stored(outlets.headline_sketches(_table(spark, folder, "scored_headlines")), "headline_sketches")
+    return outlets.fresh_headlines(sketches)
+
+
 # ---- terms --------------------------------------------------------------
 
 

@@ -280,6 +280,22 @@ TOP_TERMS_SQL = (
 )
 
 
+SENTIMENT_SUBTOTALS_SQL = """
+SELECT concat_ws('+', CASE WHEN grouping(source) = 0 THEN 'source' END, CASE WHEN grouping(day) = 0 THEN 'day' END,
+                 CASE WHEN grouping(sentiment) = 0 THEN 'sentiment' END)
+         || CASE WHEN grouping(source, day, sentiment) = 7 THEN 'all' ELSE '' END AS level,
+       source, day, sentiment, count(*) AS n, count(DISTINCT value) AS n_headlines
+FROM (SELECT source, CAST(timestamp AS DATE) AS day, sentiment, value FROM scored_headlines)
+GROUP BY CUBE (source, day, sentiment)
+HAVING count(*) > 0
+"""
+
+TREND_AT_LANDING_SQL = f"""
+SELECT line_id, landed_at, s.timestamp AS minute, trend
+FROM headline_lines ASOF LEFT JOIN ({MINUTE_SENTIMENT_SERIES_SQL}) s ON landed_at >= s.timestamp + INTERVAL 1 MINUTE
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to the statement of what it returns."""
     return {
@@ -316,6 +332,8 @@ def oracle_queries() -> dict[str, str]:
         "sentiment_trend": SENTIMENT_TREND_SQL,
         "minute_sentiment_series": MINUTE_SENTIMENT_SERIES_SQL,
         "latest_headlines": LATEST_HEADLINES_SQL,
+        "sentiment_subtotals": SENTIMENT_SUBTOTALS_SQL,
+        "trend_at_landing": TREND_AT_LANDING_SQL,
         "term_counts": TERM_COUNTS_SQL,
         "fold_term_variants": FOLD_TERM_VARIANTS_SQL,
         "collocations": COLLOCATIONS_SQL,

@@ -10,9 +10,14 @@ executors share as well.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
@@ -46,14 +51,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def shared_checkpoints(spark: SparkSession) -> str:
-    """The folder ``DataFrame.checkpoint`` writes to, made the session's shared one.
+def at_once(*actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side; their results in order.
 
-    A folder named in the session's settings after the context started is
-    not seen by the context, so it is handed over here; a folder the
-    context already has is kept.
+    Small jobs leave most of a cluster idle while each waits for the last one.
     """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(spark))
-    return context.getCheckpointDir()
+    as_here = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(actions)) as pool:
+        return [job.result() for job in [pool.submit(as_here(action)) for action in actions]]

@@ -9,23 +9,30 @@ others and the work splits with the input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Objects that repeat a key are valid JSON, but Spark takes them only with this
+# setting; the functions below switch it on in the session they are used in.
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_MARK = uuid.uuid4().hex
 
 
 def _parsed(df: DataFrame, json_col: str) -> Column:
     """The body as a VARIANT; null when it is not exactly one valid JSON value.
 
-    The parser ignores what follows the first value, so the body is parsed
-    as the only element of a list. Objects that repeat a key are valid JSON;
-    the session is told to accept them.
+    The parser ignores what follows the first value, so the body is parsed as
+    the first of two elements of a list. The second is a mark that no body can
+    know; only if it is in its place did the parser read the body to its end.
     """
     df.sparkSession.conf.set(_REPEATED_KEYS, "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(json_col), F.lit("]")))
-    only = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(json_col), F.lit(f',"{_MARK}"]')))
+    whole = lambda parts: (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, 1), "$", "string") == _MARK)
+    # As the only element of an array, the list is parsed once for both uses.
+    both = F.array(F.try_variant_get(listed, "$", "array<variant>"))
+    return F.get(F.transform(both, lambda parts: F.when(whole(parts), F.get(parts, 0))), 0)
 
 
 def _ok_status(status: Column) -> Column:

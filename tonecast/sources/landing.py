@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-def landing_text(df: DataFrame, col: str = "value") -> DataFrame:
-    """``value``: the non-null texts of ``col`` as the text writer should
-    receive them. Works on tables and streams.
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def landing_text(df: DataFrame, col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` and ``value``: the non-null texts of ``col`` as the text writer
+    should receive them. Works on tables and streams.
 
     Every line break becomes LF, so that none can join the writer's own, and
     one at the very end goes, as the writer ends every record with a break.
     """
     lines = F.regexp_replace(F.regexp_replace(F.col(col), r"\r\n?", "\n"), r"\n\z", "")
-    return df.where(F.col(col).isNotNull()).select(lines.alias("value"))
+    return df.where(F.col(col).isNotNull()).select(*keep, lines.alias("value"))
 
 
 def write_headline_lines(df: DataFrame, path: str, col: str = "value") -> None:
@@ -23,8 +26,16 @@ def write_headline_lines(df: DataFrame, path: str, col: str = "value") -> None:
     commits, so a reader never sees a half-written file. Many titles share
     a file; a title with line breaks reads back as one line per segment.
     Nothing already there is deleted.
+
+    Readers take a byte-order mark at the start of a file as a note on its
+    encoding and drop it, so a file whose first title starts with one gets a
+    second.
     """
-    landing_text(df, col).write.mode("append").text(path)
+    lines = landing_text(df, col)
+    # Rows are numbered from 0 within each partition, and each partition is one file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    marked = F.when(first & F.col("value").startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), "value"))
+    lines.select(F.coalesce(marked, "value").alias("value")).write.mode("append").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -8,10 +8,8 @@ makes a restart from the checkpoint write each input exactly once.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +19,7 @@ from tonecast.operators.model import SentimentModel, decoded_sentiment, predict_
 from tonecast.sources.feeds import landable_titles
 from tonecast.sources.landing import landing_text
 from tonecast.sources.tables import table_path
+from tonecast.streaming.batches import append_batch, read_batches
 
 
 def parquet_table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -93,17 +92,14 @@ def write_scored_stream(
 def write_numbered_batches(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append ``stream`` to ``target`` with the number of each micro-batch as ``batch_id``.
 
-    A batch that is repeated after a failure is written again under a new
-    mark; ``read_numbered_batches`` counts one of them.
+    A batch that is repeated after a failure is written again in full;
+    ``read_numbered_batches`` counts one complete copy.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("_mark", F.lit(uuid.uuid4().hex))
-        marked.write.mode("append").parquet(target)
+        append_batch(target, batch_id, {"rows": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))})
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_batches(stream, write, checkpoint, available_now)
 
 
 def read_numbered_batches(spark: SparkSession, target: str, stream: DataFrame) -> DataFrame:
@@ -113,16 +109,20 @@ def read_numbered_batches(spark: SparkSession, target: str, stream: DataFrame) -
     ``n_batches`` is the number of batches with the row's timestamp. A stream
     that had no rows gives none.
     """
-    schema = stream.schema.add("batch_id", "long").add("_mark", "string")
-    try:
-        rows = spark.read.schema(schema).parquet(target)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        rows = spark.createDataFrame([], schema)
-    batches = rows.groupBy("batch_id").agg(F.min("_mark").alias("_mark"), F.min("timestamp").alias("_at"))
+    kinds = [*stream.dtypes, ("batch_id", "bigint")]
+    rows = read_batches(spark, target, "rows", ", ".join(f"{name} {kind}" for name, kind in kinds))
+    batches = rows.groupBy("batch_id").agg(F.min("timestamp").alias("_at"))
     counted = batches.withColumn("n_batches", F.count(F.lit(1)).over(Window.partitionBy("_at"))).drop("_at")
-    return rows.join(counted, ["batch_id", "_mark"]).select("line_id", "batch_id", "timestamp", "value", "sentiment", "n_batches")
+    return rows.join(counted, "batch_id").select("line_id", "batch_id", "timestamp", "value", "sentiment", "n_batches")
+
+
+def start_batches(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Hand every micro-batch of ``stream`` to ``write(rows, batch_id)``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def start_feed_landing(
