@@ -32,17 +32,19 @@ PHRASE_THRESHOLD = 30.0
 _LOG_FLOOR = 1e-10
 
 
+def raw_words(text: str | Column) -> Column:
+    """The words of a text as they are written, without a trailing ``'s`` (any case)."""
+    found = F.regexp_extract_all(F.col(text) if isinstance(text, str) else text, F.lit(WORD_PATTERN), 0)
+    return F.transform(found, lambda w: F.when(F.lower(w).endswith("'s"), w.substr(F.lit(1), F.length(w) - 2)).otherwise(w))
+
+
 def headline_words(df: DataFrame, classes: tuple[str, ...] = TRAINING_CLASSES) -> DataFrame:
     """``sentiment, words``: each non-null headline of the classes as its word list.
 
     A trailing ``'s`` (any case) is cut from each word and words of digits
     only are dropped; stop words are still in.
     """
-    raw = F.regexp_extract_all(F.col("value"), F.lit(WORD_PATTERN), 0)
-    stripped = F.transform(
-        raw, lambda w: F.when(F.lower(w).endswith("'s"), w.substr(F.lit(1), F.length(w) - 2)).otherwise(w)
-    )
-    kept = F.filter(stripped, lambda w: ~w.rlike(_DIGITS_ONLY))
+    kept = F.filter(raw_words("value"), lambda w: ~w.rlike(_DIGITS_ONLY))
     return df.where(F.col("value").isNotNull() & F.col("sentiment").isin(*classes)).select(
         "sentiment", kept.alias("words")
     )
