@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from tonecast.functions.columns import clean_text, decode_prediction, to_event_time
 from tonecast.operators import corpus, features, outlets, reports, terms
+from tonecast.operators.bursts import news_bursts
 from tonecast.operators.evaluation import cross_validate
 from tonecast.operators.model import SentimentModel, decoded_sentiment, fitted_classes, predict_sentiment, train_model
+from tonecast.operators.phrases import repeated_phrases
+from tonecast.operators.stories import reworded_stories
 from tonecast.plans.report import refresh_report
 from tonecast.session import run_folder, stored
 from tonecast.sources.feeds import drop_empty_headlines, extract_headlines, failed_feed_polls, landable_titles
@@ -349,6 +352,12 @@ def landing_delay_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_landing_delays(spark, target)
 
 
+def reworded_stories_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the feed's titles that tell one story in slightly different words."""
+    listed = landable_titles(_table(spark, folder, "feed_polls"), keep=("poll_id",)).distinct()
+    return reworded_stories(stored(listed, "listed_titles"))
+
+
 def trend_at_landing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The sentiment trend that was known when each headline landed."""
     series = stored(reports.minute_sentiment_series(_results(spark, folder)), "series")
@@ -443,6 +452,11 @@ def sentiment_subtotals_job(spark: SparkSession, folder: str) -> DataFrame:
     return outlets.sentiment_subtotals(_table(spark, folder, "scored_headlines"))
 
 
+def news_bursts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which good or bad news came unusually thick."""
+    return news_bursts(_results(spark, folder))
+
+
 def fresh_headlines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per outlet and day, then report different and new headlines from those alone."""
     sketches = stored(outlets.headline_sketches(_table(spark, folder, "scored_headlines")), "headline_sketches")
@@ -469,6 +483,11 @@ def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
     return terms.collocations(*_terms_input(spark, folder))
 
 
+def repeated_phrases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Word sequences of any length that ten headlines or more share."""
+    return repeated_phrases(_table(spark, folder, "scored_headlines"))
+
+
 def top_terms_job(spark: SparkSession, folder: str) -> DataFrame:
     return terms.top_terms(*_terms_input(spark, folder))
 
