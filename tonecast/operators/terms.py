@@ -25,7 +25,8 @@ from tonecast.session import stored
 # A word: a Unicode letter, digit or underscore, then any of those or the
 # ASCII apostrophe. Everything else, curly quotes included, separates words.
 WORD_PATTERN = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
-_DIGITS_ONLY = r"^\p{Nd}+$"
+# A whole word of digits, or else a word as the first group.
+_WORD_OR_NUMBER = rf"\p{{Nd}}+(?:'[sS])?(?![\p{{L}}\p{{N}}_'])|({WORD_PATTERN})"
 # Phrases must score above this log-likelihood ratio.
 PHRASE_THRESHOLD = 30.0
 # Floor for the argument of every logarithm in the phrase score.
@@ -41,13 +42,14 @@ def raw_words(text: str | Column) -> Column:
 def headline_words(df: DataFrame, classes: tuple[str, ...] = TRAINING_CLASSES) -> DataFrame:
     """``sentiment, words``: each non-null headline of the classes as its word list.
 
-    A trailing ``'s`` (any case) is cut from each word and words of digits
-    only are dropped; stop words are still in.
+    Words of digits only are left out; stop words and a trailing ``'s`` are still in.
     """
-    kept = F.filter(raw_words("value"), lambda w: ~w.rlike(_DIGITS_ONLY))
-    return df.where(F.col("value").isNotNull() & F.col("sentiment").isin(*classes)).select(
-        "sentiment", kept.alias("words")
-    )
+    words = F.array_remove(F.regexp_extract_all("value", F.lit(_WORD_OR_NUMBER), F.lit(1)), "")
+    return df.where(F.col("value").isNotNull() & F.col("sentiment").isin(*classes)).select("sentiment", words.alias("words"))
+
+
+def _without_possessive(word: str) -> Column:
+    return F.regexp_replace(word, "'[sS]$", "").alias(word)
 
 
 def _stop_keys(stop_terms: DataFrame) -> DataFrame:
@@ -68,19 +70,20 @@ def count_words(df: DataFrame, pairs: bool = True) -> DataFrame:
     shuffle. The counts of several tables add up to those of their union.
     """
     words = headline_words(df)
-    entries = F.transform("words", lambda w: F.struct(w.alias("w1"), F.lit(None).cast("string").alias("w2")))
     if pairs:
-        size = F.size("words")
-        adjacent = F.zip_with(
-            F.col("words"),
-            F.slice("words", 2, F.greatest(size, F.lit(1))),
-            lambda a, b: F.struct(a.alias("w1"), b.alias("w2")),
-        )
-        entries = F.concat(entries, F.filter(adjacent, lambda p: p["w2"].isNotNull()))
-    exploded = words.select("sentiment", F.explode(entries).alias("e"))
-    return exploded.groupBy("sentiment", F.col("e.w1").alias("w1"), F.col("e.w2").alias("w2")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+        # Each word with the one after it, which is null for the last.
+        entries = F.arrays_zip(F.col("words").alias("w1"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("w2"))
+        exploded = words.select("sentiment", F.inline(entries))
+    else:
+        exploded = words.select("sentiment", F.explode("words").alias("w1"), F.lit(None).cast("string").alias("w2"))
+    # Spellings are counted as they are written; only the few different ones are cleaned.
+    counts = exploded.groupBy("sentiment", "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+    cleaned = counts.select("sentiment", _without_possessive("w1"), _without_possessive("w2"), "n")
+    if pairs:
+        alone = F.struct(F.col("w1"), F.lit(None).cast("string").alias("w2"))
+        both = F.when(F.col("w2").isNotNull(), F.array(alone, F.struct("w1", "w2"))).otherwise(F.array(alone))
+        cleaned = cleaned.select("sentiment", F.inline(both), "n")
+    return cleaned.groupBy("sentiment", "w1", "w2").agg(F.sum("n").alias("n"))
 
 
 def drop_stop_terms(counts: DataFrame, stop_terms: DataFrame) -> DataFrame:
