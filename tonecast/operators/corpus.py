@@ -74,10 +74,13 @@ def limit_per_class(df: DataFrame, n: int, by: str = "sentiment", order: str = "
     n-th key, and the range shrinks to that bucket until a single key is
     left: the cut. No rows are ranked or gathered, however the keys cluster;
     a level divides the range by ``4096``, so 64-bit keys need six at most.
+    The keys are taken from ``df`` once, and each level reads only those in the
+    range that is left.
     """
     key = F.col(order).cast("decimal(20,0)")
     wide = "decimal(20,0)"
-    cuts = df.groupBy(by).agg(
+    keys = stored(df.select(by, order), "class_keys")
+    cuts = keys.groupBy(by).agg(
         F.min(order).cast(wide).alias("_low"), F.max(order).cast(wide).alias("_high"), F.count(F.lit(1)).alias("_rows")
     )
     # A class with n rows or fewer is kept up to its last key.
@@ -88,9 +91,14 @@ def limit_per_class(df: DataFrame, n: int, by: str = "sentiment", order: str = "
         ),
         "class_cuts",
     )
-    while not (open_cuts := cuts.where("_low < _high")).isEmpty():
+    open_cuts, level = cuts.where("_low < _high"), 0
+    while not open_cuts.isEmpty():
+        if level:
+            inside = _with_class_values(keys, open_cuts, by, order).where(key.between(F.col("_low"), F.col("_high")))
+            keys = stored(inside.select(by, order), "class_keys")
+        level += 1
         width = F.ceil((F.col("_high") - F.col("_low") + 1) / _CUT_BUCKETS).cast(wide)
-        inside = _with_class_values(df.select(by, order), open_cuts.withColumn("_width", width), by, order).where(
+        inside = _with_class_values(keys, open_cuts.withColumn("_width", width), by, order).where(
             key.between(F.col("_low"), F.col("_high"))
         )
         bucket = F.floor((key - F.col("_low")) / F.col("_width")).cast("long").alias("_bucket")
@@ -105,6 +113,7 @@ def limit_per_class(df: DataFrame, n: int, by: str = "sentiment", order: str = "
             (F.col("_take") - F.col("_upto") + F.col("_count")).alias("_take"),
         )
         cuts = stored(cuts.where("_low >= _high").unionByName(narrowed), "class_cuts")
+        open_cuts = cuts.where("_low < _high")
     kept = _with_class_values(df, cuts.select(by, F.col("_high").alias("_cut")), by, order)
     return kept.where(key <= F.col("_cut")).drop("_cut")
 
