@@ -16,15 +16,13 @@ from tonecast.llm.packing import pack, pack_lengths, sequences, word_tokenizer
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "ΑΣ ΟΔΟΣ.", "İstanbul, I'll don't can't.", "áb Å x y\x85z\x1cq", "it's... 's,. ,,", "", " ", "ǅungla ŉ ẞ ß straße,",
-    "\0 a\0b", "<|endoftext|> a<|startoftext|>", "日本語 と 123 4٣", "ﬁ ª º ʰa ƻƻ", "\r\n\ta\tb  c", "😀👍🏽 ok😀.", "Ünï. Über, ÜBER",
+    "\0 a\0b", "<|endoftext|> a<|startoftext|>", "a <|endoftext|> B.<|endoftext|>c", "日本語 と 123 4٣", "ﬁ ª º ʰa ƻƻ", "\r\n\ta\tb  c", "😀👍🏽 ok😀.", "Ünï. Über, ÜBER",
 ]
 
 
 @pytest.mark.parametrize("text", TEXTS)
 def test_words_give_the_tokens_of_the_whole_text(text):
-    tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
-    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    ids = Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
     assert np.frombuffer(word_tokenizer(VOCABULARY).token_bytes(text), "<u4").tolist() == [*ids, 0]
 
 

@@ -83,7 +83,7 @@ def _scan(docs: DataFrame, grams: DataFrame, block: int, id_col: str, text_col:
 
 def _hits(docs: DataFrame, scanned: DataFrame, grams: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``hit_id, hit_check, hit`` (word positions) and ``items`` of documents with a window."""
-    ids = scanned.where("candidate").select(F.col("id").alias("_candidate")).distinct().hint("shuffle_hash")
+    ids = beside_texts(scanned.where("candidate").select(F.col("id").alias("_candidate")).distinct())
     near = docs.select(docs[id_col].alias("hit_id"), docs[text_col].cast("string").alias("text"))
     near = near.join(ids, near["hit_id"].eqNullSafe(ids["_candidate"]), "left_semi")
     words = near.select(
@@ -160,7 +160,7 @@ def decontaminate(
         return without_ids(docs, found.select("doc_id").distinct(), id_col)
     hits = found.groupBy("doc_id").agg(F.first("hit").alias("_hit"))
     hit = unused(docs, "_hit")
-    hits = hits.select(F.col("doc_id").alias(hit + "_id"), F.col("_hit").alias(hit)).hint("shuffle_hash")
+    hits = beside_texts(hits.select(F.col("doc_id").alias(hit + "_id"), F.col("_hit").alias(hit)))
     text = docs[text_col]
     pieces = F.regexp_extract_all(text, F.lit(f"[{_BETWEEN}]*[^{_BETWEEN}]+"), F.lit(0))
     kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col(hit))

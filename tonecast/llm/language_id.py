@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonecast.session import stored
+
 UNDETERMINED = "und"
 # Characters handled at once.
 _SLICE = 1 << 20
@@ -66,18 +68,22 @@ def _slots(keys: np.ndarray, bits: int) -> list[np.ndarray]:
     mixed = keys * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mask = np.uint64((1 << bits) - 1)
-    return [((mixed >> np.uint64(64 - bits - 21 * i)) & mask).astype(np.int64) for i in range(_PROBES)]
+    first, step, mask = mixed >> np.uint64(32), mixed | np.uint64(1), np.uint64((1 << bits) - 1)
+    return [((first + step * np.uint64(i)) & mask).astype(np.int64) for i in range(_PROBES)]
 
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """A fitted filter: ``slots[s, w]`` holds the languages ``64 * w ...`` of slot ``s``."""
+    """A fitted filter: ``slots[s, w]`` holds the languages ``64 * w ...`` of slot ``s``.
+
+    ``typical`` is a low score for a text that is in the language.
+    """
 
     languages: tuple[str, ...]
     bits: int
     slots: np.ndarray
     false_positive: np.ndarray
+    typical: dict[str, float] = field(default_factory=dict)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text.
@@ -114,7 +120,7 @@ def training_rows(docs: DataFrame, id_col: str, lang_col: str, rows: int) -> Dat
     """About ``rows`` labelled rows per language, chosen by a hash of the identifier."""
     sizes = docs.where(docs[lang_col].isNotNull()).groupBy(docs[lang_col].alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
     share = F.pmod(F.xxhash64(docs[id_col], F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    joined = docs.join(F.broadcast(sizes.orderBy(F.desc("_n")).limit(4096)), docs[lang_col] == F.col("_of"))
+    joined = docs.join(sizes, docs[lang_col] == F.col("_of"))
     return joined.where(share < F.lit(float(rows)) / F.col("_n"))
 
 
@@ -124,18 +130,24 @@ def fit_language_filter(
     text_col: str = "text",
     lang_col: str = "lang",
     rows_per_language: int = 5_000,
-    ngrams_per_language: int = 6_000,
+    coverage: float = 0.98,
     contrast: float = 0.2,
-    bits: int = 17,
 ) -> LanguageFilter:
     """Fit the filter on ``docs`` with a non-null language and text.
 
     ``rows_per_language`` bounds the sample: a language with more rows is
-    thinned by a hash of ``id_col``. Each language contributes the
-    ``ngrams_per_language`` most frequent of the trigrams it contains.
+    thinned by a hash of ``id_col``. Each language contributes the most frequent
+    of its trigrams, as many as make up ``coverage`` of its text: a few thousand
+    for an alphabet, many more for a script of thousands of characters. A fifth
+    of the sample is not counted but scored, which gives each language's
+    ``typical`` score.
     """
     labelled = docs.where(docs[text_col].isNotNull() & docs[lang_col].isNotNull())
-    sample = training_rows(labelled, id_col, lang_col, rows_per_language)
+    rows = training_rows(labelled, id_col, lang_col, rows_per_language)
+    aside = F.pmod(F.xxhash64(rows[id_col], F.lit("aside")), F.lit(5)) == 0
+    sample = stored(
+        rows.select(rows[lang_col].alias("lang"), rows[text_col].cast("string").alias("text"), F.coalesce(aside, F.lit(False)).alias("aside")), "language_sample"
+    )
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -145,7 +157,8 @@ def fit_language_filter(
                     yield pd.DataFrame({"lang": lang, "ngram": ngram.astype(np.int64), "n": n})
 
     counts = (
-        sample.select(sample[lang_col].alias("lang"), sample[text_col].alias("text"))
+        sample.where("NOT aside")
+        .select("lang", "text")
         .mapInPandas(count, "lang string, ngram long, n long")
         .groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"))
@@ -154,17 +167,23 @@ def fit_language_filter(
     # as often as the language that uses it most; borrowed words stay out.
     used = counts.selectExpr("*", "sum(n) OVER (PARTITION BY lang) AS t")
     rated = used.selectExpr("*", "n / t >= max(n / t) OVER (PARTITION BY ngram) * {c} AS own".format(c=float(contrast)))
-    ranked = rated.where("own").selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY n DESC, ngram) AS r")
-    top = ranked.where(F.col("r") <= ngrams_per_language).select("lang", "ngram", "t").toPandas()
+    before = "sum(n) OVER (PARTITION BY lang ORDER BY n DESC, ngram ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    ranked = rated.where("own").selectExpr("*", f"coalesce({before}, 0) AS before", "sum(n) OVER (PARTITION BY lang) AS of_own")
+    top = ranked.where(F.col("before") < F.lit(float(coverage)) * F.col("of_own")).select("lang", "ngram", "t").toPandas()
     sizes = top.groupby("lang")["t"].first()
     languages = tuple(sorted(sizes.index, key=lambda x: (-sizes[x], x)))
+    # About 16 slots for each trigram of the largest language.
+    bits = max(17, int(16 * top.groupby("lang").size().max()).bit_length()) if len(top) else 17
     slots = np.zeros((1 << bits, max(1, -(-len(languages) // 64))), np.uint64)
     for i, lang in enumerate(languages):
         keys = top.loc[top["lang"] == lang, "ngram"].to_numpy(np.int64).astype(np.uint64)
         for probe in _slots(keys, bits):
             slots[probe, i // 64] |= np.uint64(1 << (i % 64))
     filled = np.array([np.mean((slots[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)) for i in range(len(languages))])
-    return LanguageFilter(languages, bits, slots, filled**_PROBES)
+    model = LanguageFilter(languages, bits, slots, filled**_PROBES)
+    scored = identify_languages(sample.where("aside"), model).where("lang = lang_pred")
+    low = scored.groupBy("lang").agg(F.percentile_approx("score", 0.01, 10_000).alias("score")).collect()
+    return replace(model, typical={row["lang"]: row["score"] for row in low})
 
 
 def identify_languages(
@@ -195,10 +214,16 @@ def drop_unidentified(docs: DataFrame, model: LanguageFilter, text_col: str = "t
     """``docs`` whose text is in one of the model's languages, columns unchanged.
 
     Rejected are texts without a letter and texts of whose trigrams the best
-    language knows less than ``min_score``.
+    language knows too few: less than ``min_score``, or than half of what is
+    ``typical`` for it where that is lower, as in scripts with so many characters
+    that no sample holds most of their trigrams.
     """
     lang, score = "_language", "_language_score"
     while {lang, score} & set(docs.columns):
         lang, score = lang + "_", score + "_"
     found = identify_languages(docs, model, text_col, lang, score)
-    return found.where((F.col(lang) != UNDETERMINED) & (F.col(score) >= min_score)).select(*docs.columns)
+    least = F.lit(float(min_score))
+    for name, typical in model.typical.items():
+        if typical / 2 < min_score:
+            least = F.when(F.col(lang) == name, F.lit(typical / 2)).otherwise(least)
+    return found.where((F.col(lang) != UNDETERMINED) & (F.col(score) >= least)).select(*docs.columns)

@@ -39,7 +39,8 @@ class WordTokenizer(dict):
     32-bit numbers.
 
     For tokenizers that lower-case, drop white space, never join characters
-    across it and split letters from punctuation.
+    across it and split letters from punctuation. Their special tokens are
+    recognised in texts, as they are by default.
     """
 
     def __init__(self, path: str):
@@ -47,7 +48,6 @@ class WordTokenizer(dict):
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True
         self.letters = self.whole.model.tokenize
         self.ids = [i.to_bytes(4, "little") for i in range(self.whole.get_vocab_size())]
         # The printable stand-in of each byte, as the byte-level model spells it.

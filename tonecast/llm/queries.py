@@ -96,6 +96,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; 0.7 and more counts as good."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    if docs.isEmpty():
+        return docs.selectExpr("doc_id", "true AS held_out", "0D AS score", "0 AS predicted")
     model = fit_quality_model(docs, labels.where(~held_out(labels["doc_id"])))
     scored = score_quality(docs, model)
     good = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
