@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonecast.llm.tables import broadcast_if_small, unused, without_ids
+from tonecast.llm.tables import beside_texts, broadcast_if_small, unused, without_ids
 from tonecast.session import stored
 
 # What separates words once A-Z are lower-cased, and in a text as written.
