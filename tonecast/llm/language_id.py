@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonecast.llm.tables import beside_texts
 from tonecast.session import stored
 
 UNDETERMINED = "und"
@@ -120,7 +121,7 @@ def training_rows(docs: DataFrame, id_col: str, lang_col: str, rows: int) -> Dat
     """About ``rows`` labelled rows per language, chosen by a hash of the identifier."""
     sizes = docs.where(docs[lang_col].isNotNull()).groupBy(docs[lang_col].alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
     share = F.pmod(F.xxhash64(docs[id_col], F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    joined = docs.join(sizes, docs[lang_col] == F.col("_of"))
+    joined = docs.join(beside_texts(sizes), docs[lang_col] == F.col("_of"))
     return joined.where(share < F.lit(float(rows)) / F.col("_n"))
 
 

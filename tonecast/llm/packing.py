@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tonecast.session import stored
 
 # Distinct words whose token ids a worker remembers.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 _END = b"\0\0\0\0"
 # Capitals whose lower case depends on their place or is more than one letter.
 _UNUSUAL = {"\u03a3", "\u0130"}
