@@ -4,9 +4,11 @@ Detected addresses, numbers and names are replaced by others that look alike:
 digits by digits, vowels by vowels, capitals by capitals, in the same script
 and punctuation, card numbers with the same checksum, given names by given
 names of the same gender. The replacement is a keyed permutation of all
-strings of that form, so the same person gets the same surrogate in every
-document, and two persons never share one. Where a replacement could meet a
-listed given name, it is checked and moved on.
+strings of that form that leaves none in its place, so the same person gets
+the same surrogate in every document, two persons never share one, and nobody
+keeps their own. Where a replacement could meet a listed given name, it is
+checked and moved on. Numbers and addresses are brought to one form first: a
+phone number with or without spaces is the same number.
 
 Persons are found by title, by given name, and by what stands around a name:
 a label, an introduction, a greeting or the person's own address. Every other
@@ -21,6 +23,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
 from math import isqrt, prod
 
@@ -28,8 +31,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Characters that replace each other: digits, and per script vowels and consonants.
-_SETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
+# Characters that replace each other: digits, and per script vowels and
+# consonants, those with the same accent among themselves.
+_SETS = (
+    "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz",
+    "áéíóú", "àèìòù", "âêîôû", "äëïöü", "ãõ", "åæøœ", "āēīōū", "ąęįų", "ěů", "őű", "çñ", "čďňřšťž", "ćńśýź", "łđðþ", "ğş",
+    "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ",
+)
 _ALPHABETS = {c: s for group in _SETS for s in {group, group.upper()} for c in s}
 # Common given names by gender and script.
 GIVEN_NAMES = {
@@ -40,7 +48,8 @@ GIVEN_NAMES = {
 }
 _NAMES = {name: names for names in GIVEN_NAMES.values() for name in names}
 _TITLES = r"(?:Mr|Mrs|Ms|Miss|Sir|Dr|Prof|Professor|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Señorita|Sra?|Srta|Господин|Госпожа)"
-_CAPITAL = "[A-ZÀ-ÖØ-ÞА-ЯЁΑ-ΩΆΈ-Ώ]"
+# The capitals of the Latin, Greek and Cyrillic scripts.
+_CAPITAL = f"[{''.join(c for c in map(chr, range(0x530)) if c.isupper())}]"
 _PLAIN = rf"{_CAPITAL}[^\W\d_]+"
 _WORD = rf"(?:{_CAPITAL}['’])?{_PLAIN}(?:-{_PLAIN})*"
 _PARTICLES = r"(?:(?:von|van|vom|zu|de|der|den|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter)[ ])*"
@@ -63,6 +72,18 @@ _NO_NAMES = frozenset(
     " In On At For Contact Email Mail Write Please Damen Herren Kunde Kundin Kollegen Alle Der Die Das Er Sie Es Und Aber Welt Tous Toutes"
     " Le La Les Il Elle Client Cliente Clientes Amigos Todos El Los Las".split()
 )
+# Common Chinese family names, and what stands before or after a Chinese name.
+_FAMILIES = (
+    "王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗郑梁谢宋唐许韩冯邓曹彭曾肖田董袁潘于蒋蔡余杜叶程苏魏吕丁任沈姚卢姜崔钟谭陆汪范金石廖贾夏韦付方白邹孟熊秦邱江尹薛闫段雷侯龙史陶黎贺顾毛郝龚邵万钱严"
+)
+_HAN = "[\u4e00-\u9fff]"
+_CHINESE = re.compile(
+    rf"(?:姓名|联系人|收件人|客户|患者|我叫|我的名字是|名字叫)[ ：:]*(?P<labelled>[{_FAMILIES}](?:{_HAN}{{1,2}}?(?=(?!{_HAN})|[的来是住在和于今也])|{_HAN}{{2}}))"
+    rf"|(?P<titled>[{_FAMILIES}]{_HAN}{{0,2}}?)(?=先生|女士|小姐|太太|教授|医生|老师|经理|同学)"
+)
+# Country calling codes of one and two digits; all others have three.
+_COUNTRY = r"(?:1|7|20|27|30|31|32|33|34|36|39|40|41|43|44|45|46|47|48|49|51|52|53|54|55|56|57|58|60|61|62|63|64|65|66|81|82|84|86|90|91|92|93|94|95|98|\d{3})"
+_ABROAD = re.compile(rf"(?:\+|00)(?P<country>{_COUNTRY})(?:[ ./-]*\(0\))?")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _PHONE = re.compile(
     r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)"
@@ -73,7 +94,8 @@ _PHONE = re.compile(
 )
 # Kind, text that must occur for a search to make sense, pattern.
 KINDS = (
-    ("email", "@", re.compile(r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")),
+    ("email", "@", re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")),
+    ("iban", "", re.compile(r"(?<![^\W_])[A-Z]{2}\d{2}(?:[ ]?[A-Z\d]{4}){2,7}(?:[ ]?[A-Z\d]{1,3})?(?![^\W_])", re.ASCII)),
     ("ip", ".", re.compile(rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)")),
     ("phone", "", _PHONE),
     ("ssn", "-", re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])")),
@@ -83,11 +105,26 @@ KINDS = (
 
 _TITLED = re.compile(rf"(?:{_TITLES}\.?[ ])*")
 # Words of a name but for particles such as "von".
-_NAME_PART = re.compile(rf"(?<![^\W\d_]){_CAPITAL}[^\W\d_]*")
+_NAME_PART = re.compile(rf"(?<![^\W\d_]){_CAPITAL}[^\W\d_]*|{_HAN}+")
 
 
-def permuted(number: int, size: int, key: bytes, tweak: str) -> int:
-    """A keyed permutation of the numbers below ``size``."""
+@functools.cache
+def _replaceable(char: str) -> str | None:
+    """The characters that may replace ``char``, or None if it stays.
+
+    Letters outside the listed sets are replaced by letters of the same case from
+    the same part of their script.
+    """
+    if char in _ALPHABETS or not char.isalpha():
+        return _ALPHABETS.get(char)
+    kind, start = unicodedata.category(char), ord(char) & ~127
+    near = (c for c in map(chr, range(start, start + 128)) if unicodedata.category(c) == kind and c not in _ALPHABETS)
+    found = "".join(c for c in near if c in (c.upper().lower(), c.lower().upper()) and len(c.upper()) == 1)
+    return found if char in found else None
+
+
+def permuted(number: int, size: int, key: bytes, tweak: str, back: bool = False) -> int:
+    """A keyed permutation of the numbers below ``size``, or its inverse."""
     a = isqrt(size - 1) + 1 if size > 1 else 1
     b = -(-size // a)
 
@@ -97,22 +134,31 @@ def permuted(number: int, size: int, key: bytes, tweak: str) -> int:
 
     while True:
         left, right = divmod(number, b)
-        for step in range(0, 8, 2):
-            left = (left + mix(step, right)) % a
-            right = (right + mix(step + 1, left)) % b
+        for step in range(6, -2, -2) if back else range(0, 8, 2):
+            if back:
+                right = (right - mix(step + 1, left)) % b
+                left = (left - mix(step, right)) % a
+            else:
+                left = (left + mix(step, right)) % a
+                right = (right + mix(step + 1, left)) % b
         number = left * b + right
         if number < size:
             return number
 
 
+def moved(number: int, size: int, key: bytes, tweak: str) -> int:
+    """A keyed permutation that leaves no number in its place, if there are two or more."""
+    return permuted((permuted(number, size, key, tweak, back=True) + 1) % size, size, key, tweak)
+
+
 def alike(text: str, key: bytes, kind: str) -> str:
     """``text`` with every letter and digit replaced by one of its set."""
-    sets = [_ALPHABETS.get(c) for c in text]
+    sets = [_replaceable(c) for c in text]
     form = "".join(s[0] if s else c for c, s in zip(text, sets, strict=True))
     number, used = 0, [s for s in sets if s]
     for c, s in zip(text, sets, strict=True):
         number = number * len(s) + s.index(c) if s else number
-    number, out = permuted(number, prod(map(len, used)), key, f"{kind}\0{form}"), []
+    number, out = moved(number, prod(map(len, used)), key, f"{kind}\0{form}"), []
     for c, s in zip(reversed(text), reversed(sets), strict=True):
         number, at = divmod(number, len(s)) if s else (number, 0)
         out.append(s[at] if s else c)
@@ -124,18 +170,65 @@ def _checksum(digits: list[int]) -> int:
     return -sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
-def _card(text: str, key: bytes) -> str:
-    head, last = alike(text[1:-1], key, "card" + text[0]), int(text[-1])
-    was, now = ([int(c) for c in t if c.isdigit()] for t in (text[:-1], text[0] + head))
-    return f"{text[0]}{head}{(_checksum(now) + last - _checksum(was)) % 10}"
+def _valid_card(text: str) -> bool:
+    digits = [int(c) for c in text if c.isdigit()]
+    return _checksum(digits[:-1]) == digits[-1]
+
+
+def _card(digits: str, key: bytes) -> str:
+    head = digits[0] + alike(digits[1:-1], key, "card" + digits[0])
+    return f"{head}{_checksum([int(c) for c in head])}"
+
+
+def _iban_check(country: str, account: str) -> int:
+    """The check digits of an account number in a country."""
+    return 98 - int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
+
+
+def _valid_iban(text: str) -> str:
+    """The start of ``text`` that is a valid number, or nothing; what follows may look like one more group."""
+    while text:
+        plain = text.replace(" ", "")
+        if len(plain) > 14 and _iban_check(plain[:2], plain[4:]) == int(plain[2:4]):
+            return text
+        text = text.rpartition(" ")[0]
+    return text
+
+
+def _laid_out(text: str, signs: str) -> str:
+    """``signs`` with the spaces and punctuation of ``text``."""
+    following = iter(signs)
+    return "".join(next(following) if c.isalnum() else c for c in text)
+
+
+def _phone(text: str, key: bytes) -> str:
+    """Country code and leading zero stay. Numbers grouped 3-3-4 without either belong to country 1."""
+    if abroad := _ABROAD.match(text):
+        country, start = abroad["country"], abroad.end()
+    else:
+        country, start = ("0", text.index("0") + 1) if text.lstrip("(").startswith("0") else ("1", 0)
+    digits = "".join(c for c in text[start:] if c.isdigit())
+    return text[:start] + _laid_out(text[start:], alike(digits, key, "phone" + country))
+
+
+def _email(text: str, key: bytes) -> str:
+    """The same for capitals and small letters; the top-level domain stays."""
+    lower = text.lower() if len(text.lower()) == len(text) else text
+    local, domain = lower.split("@")
+    *parts, top = domain.split(".")
+    new = f"{alike(local, key, 'local')}@{'.'.join(alike(p, key, 'domain') for p in parts)}.{top}"
+    return "".join(n.upper() if c.isupper() else n for c, n in zip(text, new, strict=True))
 
 
 def _name(word: str, key: bytes) -> str:
     if len(word) > 1 and word.isupper() and word.capitalize().upper() == word:
         return _name(word.capitalize(), key).upper()
+    if word[0] in _FAMILIES:
+        family = _FAMILIES[moved(_FAMILIES.index(word[0]), len(_FAMILIES), key, "family")]
+        return family + (alike(word[1:], key, "name") if word[1:] else "")
     if word in _NAMES:
         names = _NAMES[word]
-        return names[permuted(names.index(word), len(names), key, "given")]
+        return names[moved(names.index(word), len(names), key, "given")]
     while (word := alike(word, key, "name")) in _NAMES:
         pass  # a listed name is somebody else's surrogate
     return word
@@ -144,17 +237,18 @@ def _name(word: str, key: bytes) -> str:
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of one entity."""
     if kind == "email":
-        local, domain = text.split("@")
-        *parts, top = domain.split(".")
-        return f"{alike(local, key, 'local')}@{'.'.join(alike(p, key, 'domain') for p in parts)}.{top}"
+        return _email(text, key)
     if kind == "ip":
         number = functools.reduce(lambda n, octet: n * 256 + int(octet), text.split("."), 0)
-        return ".".join(map(str, permuted(number, 1 << 32, key, "ip").to_bytes(4, "big")))
-    if kind == "phone" and text[0] == "+":
-        country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", text)[0]
-        return country + alike(text[len(country) :], key, "phone" + country)
+        return ".".join(map(str, moved(number, 1 << 32, key, "ip").to_bytes(4, "big")))
+    if kind == "phone":
+        return _phone(text, key)
     if kind == "card":
-        return _card(text, key)
+        return _laid_out(text, _card("".join(c for c in text if c.isdigit()), key))
+    if kind == "iban":
+        plain = text.replace(" ", "")
+        account = alike(plain[4:], key, "iban" + plain[:2])
+        return _laid_out(text, f"{plain[:2]}{_iban_check(plain[:2], account):02d}{account}")
     if kind == "person":
         start = _TITLED.match(text).end()
         return text[:start] + _NAME_PART.sub(lambda m: _name(m[0], key), text[start:])
@@ -172,6 +266,8 @@ def _named_by_context(text: str, addresses: list[str]) -> Iterator[tuple[int, in
         a, b = m["first"].lower(), m["last"].lower()
         if not owners.isdisjoint((a + b, b + a, a[0] + b, a + b[0], b + a[0])):
             yield m.span("name")
+    for m in _CHINESE.finditer(text) if not text.isascii() else ():
+        yield m.span(m.lastgroup)
 
 
 def _without_overlaps(found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
@@ -191,7 +287,12 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     found: list[tuple[int, int, str]] = []
     for kind, hint, pattern in KINDS:
         if hint in text:
-            found += [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
+            spans = ((m.start(), m.end()) for m in pattern.finditer(text))
+            if kind == "card":
+                spans = ((a, b) for a, b in spans if _valid_card(text[a:b]))
+            elif kind == "iban":
+                spans = ((a, a + len(valid)) for a, b in spans if (valid := _valid_iban(text[a:b])))
+            found += [(a, b, kind) for a, b in spans]
     addresses = [text[a:b] for a, b, kind in found if kind == "email"]
     found += [(a, b, "person") for a, b in _named_by_context(text, addresses)]
     kept = _without_overlaps(found)
@@ -201,7 +302,9 @@ def entities(text: str) -> list[tuple[int, int, str]]:
         return kept
     # Other mentions, also in capitals or with a genitive s.
     forms = sorted(names | {n.upper() for n in names} | {n.capitalize() for n in names if n.isupper()}, key=len, reverse=True)
-    mention = re.compile(rf"(?<![^\W_])(?:{'|'.join(forms)})(?=s?(?![^\W_]))")
+    # Chinese names stand between other letters.
+    within = [f for f in forms if f[0] in _FAMILIES]
+    mention = re.compile("|".join([*within, rf"(?<![^\W_])(?:{'|'.join(forms)})(?=s?(?![^\W_]))"]))
     free, at = [], 0
     for a, b in [*((a, b) for a, b, _ in kept), (len(text), len(text))]:
         free += [(m.start(), m.end(), "person") for m in mention.finditer(text, at, a)]
