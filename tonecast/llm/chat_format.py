@@ -51,7 +51,7 @@ def chat_texts(
     """One row per longest conversation: ``conv_id, n_turns, n_logged, text``.
 
     Turns are rendered in order as ``<|im_start|>role``, the text and
-    ``<|im_end|>``; these marks are broken up where a text itself holds them.
+    ``<|im_end|>``; these marks are broken up where a text or role itself holds them.
     A turn stored twice counts once; different turns with the same number
     follow in the order of role and text hash. Null role and text count as
     empty, a null turn number comes first. Turns without a conversation are
@@ -62,9 +62,12 @@ def chat_texts(
         turns[conv_col].alias("conv"), turns[turn_col].alias("turn"), turns[role_col].alias("role"), turns[text_col].alias("text")
     ).where(turns[conv_col].isNotNull())
     kept = longest_conversations(turn_prefixes(said))
-    clean = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >")
+
+    def clean(column: str) -> Column:
+        return F.regexp_replace(F.coalesce(column, F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >")
+
     digest = F.sha2(F.concat_ws("\x00", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))), 256)
-    shown = F.concat(F.lit(START), F.coalesce("role", F.lit("")), F.lit("\n"), clean, F.lit(END + "\n"))
+    shown = F.concat(F.lit(START), clean("role"), F.lit("\n"), clean("text"), F.lit(END + "\n"))
     rendered = said.select("conv", F.struct("turn", digest.alias("digest"), shown.alias("shown")).alias("said"))
     texts = rendered.join(kept, "conv").groupBy("conv", "n_logged").agg(F.array_sort(F.collect_set("said")).alias("said"))
     return texts.select(

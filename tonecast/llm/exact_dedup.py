@@ -1,9 +1,10 @@
 """Exact deduplication by a tree merge of digest runs.
 
-Each input partition is one run: its documents' digests, reduced to one
-record per text. In each round ``fan_in`` neighbouring runs are merged into
-one; the merge groups equal digests and keeps the preferred identifier and
-the number of copies, until a single run is left. Digests are SHA-256 over
+Each input partition is one sorted run of its documents' digests, reduced to
+one record per text. In each round ``fan_in`` neighbouring runs are merged into
+one; the merge brings equal digests together and keeps the preferred identifier
+and the number of copies, until a single run is left. A merge is itself spread
+over tasks by digest, so the last run is no bottleneck. Digests are SHA-256 over
 the whole text and are only taken as equal together with an equal length
 and an equal independent 64-bit hash.
 
@@ -25,7 +26,7 @@ _PROOF = ["digest", "size", "check"]
 
 
 def digest_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its ``run`` (input partition), ``row`` and digests, stored."""
+    """One row per document: its ``run`` (input partition), ``row`` and digests, stored sorted by digest."""
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     return stored(
         docs.select(
@@ -35,12 +36,12 @@ def digest_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             F.unhex(F.sha2(text, 256)).alias("digest"),
             F.octet_length(text).alias("size"),
             F.xxhash64(text).alias("check"),
-        ),
+        ).sortWithinPartitions(*_PROOF),
         "digest_runs",
     )
 
 
-def merge_runs(runs: DataFrame, keep: str = "smallest", fan_in: int = 64) -> DataFrame:
+def merge_runs(runs: DataFrame, keep: str = "smallest", fan_in: int = 4) -> DataFrame:
     """Merge all runs into one: per text its kept ``best`` (id, row) and ``copies``."""
     pick = {"smallest": F.min, "largest": F.max}[keep]
     merged = runs.groupBy("run", *_PROOF).agg(
@@ -56,7 +57,7 @@ def merge_runs(runs: DataFrame, keep: str = "smallest", fan_in: int = 64) -> Dat
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", fan_in: int = 64
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", fan_in: int = 4
 ) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
