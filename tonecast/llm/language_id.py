@@ -26,7 +26,7 @@ from tonecast.session import stored
 
 UNDETERMINED = "und"
 # Characters handled at once.
-_SLICE = 1 << 18
+_SLICE = 1 << 16
 _PROBES = 3
 _SPACE = 32
 

@@ -111,6 +111,8 @@ def tokenised_pieces(
             if with_ids:
                 columns.append(pa.array(ids, pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
+        # Workers outlive their tasks, several to an executor.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
     return stored(texts.mapInArrow(cut, schema).withColumn("row", F.monotonically_increasing_id()), "pieces")
