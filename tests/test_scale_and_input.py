@@ -4,14 +4,17 @@ valid JSON."""
 
 from __future__ import annotations
 
+import random
 import uuid
-from datetime import datetime
+from collections import defaultdict
+from datetime import datetime, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tonecast.functions.columns import to_event_time
-from tonecast.operators import corpus, terms
+from tonecast.operators import corpus, outlets, terms
 from tonecast.plans import jobs
 from tonecast.sources.feeds import extract_headlines, failed_feed_polls, landable_titles
 from tonecast.sources.landing import read_landed_lines, write_headline_lines
@@ -166,3 +169,31 @@ def test_table_names_may_hold_a_slash_at_the_end(spark, split_dir):
     stream = parquet_table_stream(spark, split_dir[1] + "/", "headline_lines").writeStream.format("memory").queryName(f"t{name}")
     run_to_end(stream.trigger(availableNow=True).start())
     assert spark.table(f"t{name}").count() == spark.read.parquet(f"{split_dir[0]}/headline_lines.parquet").count()
+
+
+def test_subtotals_repeat_no_headline_for_each_level(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [
+        (
+            datetime(2024, 3, rng.randint(1, 4), 12, tzinfo=timezone.utc),
+            rng.choice((None, "", "Shares rally", "Shares rally", "shares rally", "Profit slumps")),
+            rng.choice(("positive", "negative")),
+            rng.choice((None, "Wire", "Daily")),
+        )
+        for _ in range(400)
+    ]
+    df = spark.createDataFrame(rows, "timestamp timestamp, value string, sentiment string, source string").repartition(5)
+    want = defaultdict(list)
+    for at, value, sentiment, source in rows:
+        for by_source, by_day, by_label in product((True, False), repeat=3):
+            level = "+".join(c for c, by in (("source", by_source), ("day", by_day), ("sentiment", by_label)) if by) or "all"
+            want[level, source if by_source else None, at.date() if by_day else None, sentiment if by_label else None].append(value)
+
+    monkeypatch.setattr(outlets, "PARTITION_BYTES", 1000)
+    got = outlets.sentiment_subtotals(df)
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(str((*key, len(v), len({*v} - {None}))) for key, v in want.items())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # Only totals are repeated for the levels, and partitions grow in number with the rows.
+    assert "value#" not in plan.split("Generate explode")[0]
+    size = sum(64 + len(value or "") for _, value, _, _ in rows)
+    assert f", {-(-size // 1000)}), REPARTITION_BY_NUM" in plan
