@@ -91,6 +91,23 @@ def test_half_a_batch_left_by_a_crash_is_not_read(spark, scratch):
     assert sorted((r["line_id"], r["n_batches"]) for r in got) == [(i, 1) for i in range(4)]
 
 
+def test_rows_of_one_batch_do_not_meet_in_one_task(spark, scratch):
+    rows = spark.createDataFrame([(i, START, "x", "positive") for i in range(4)], "line_id long, timestamp timestamp, value string, sentiment string")
+    rows.write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/in")
+    run_to_end(write_numbered_batches(stream, f"{scratch}/out", f"{scratch}/checkpoint"))
+    # Tables of every size are then joined as large ones are.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = read_numbered_batches(spark, f"{scratch}/out", stream)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert got.count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_repeated_batch_counts_once(spark, scratch):
     rows = spark.createDataFrame([(1,), (2,)], "n long")
     for _ in range(2):

@@ -107,13 +107,14 @@ def read_numbered_batches(spark: SparkSession, target: str, stream: DataFrame) -
     stream written by ``write_numbered_batches``.
 
     ``n_batches`` is the number of batches with the row's timestamp. A stream
-    that had no rows gives none.
+    that had no rows gives none. The counts, one row per batch, go to the rows:
+    one batch can hold most of the table and must not meet in one task.
     """
     kinds = [*stream.dtypes, ("batch_id", "bigint")]
     rows = read_batches(spark, target, "rows", ", ".join(f"{name} {kind}" for name, kind in kinds))
     batches = rows.groupBy("batch_id").agg(F.min("timestamp").alias("_at"))
     counted = batches.withColumn("n_batches", F.count(F.lit(1)).over(Window.partitionBy("_at"))).drop("_at")
-    return rows.join(counted, "batch_id").select("line_id", "batch_id", "timestamp", "value", "sentiment", "n_batches")
+    return rows.join(F.broadcast(counted), "batch_id").select("line_id", "batch_id", "timestamp", "value", "sentiment", "n_batches")
 
 
 def start_batches(
