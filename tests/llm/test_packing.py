@@ -8,15 +8,18 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tonecast.llm import packing
 from tonecast.llm.packing import pack, pack_lengths, sequences, word_tokenizer
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "ΑΣ ΟΔΟΣ.", "İstanbul, I'll don't can't.", "áb Å x y\x85z\x1cq", "it's... 's,. ,,", "", " ", "ǅungla ŉ ẞ ß straße,",
     "\0 a\0b", "<|endoftext|> a<|startoftext|>", "a <|endoftext|> B.<|endoftext|>c", "日本語 と 123 4٣", "ﬁ ª º ʰa ƻƻ", "\r\n\ta\tb  c", "😀👍🏽 ok😀.", "Ünï. Über, ÜBER",
+    "say*** (so) don' Rock'n'Roll'. é'', x=\u0338 End<|endoftext|>! <|EndOfText|>. a\tb\vc\fd\u00a0e",
 ]
 
 
@@ -26,6 +29,26 @@ def test_words_give_the_tokens_of_the_whole_text(text):
     assert np.frombuffer(word_tokenizer(VOCABULARY).token_bytes(text), "<u4").tolist() == [*ids, 0]
 
 
+def test_different_words_are_worked_out_once_when_few_are_remembered(monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED", 10)
+    words, asked = ["w" + chr(97 + i) + chr(97 + j) for i in range(20) for j in range(5)], Counter()
+    tokenizer = packing.WordTokenizer(VOCABULARY)
+    model = tokenizer.letters
+    tokenizer.letters = lambda word: asked.update([word]) or model(word)
+    texts = [" ".join(words), None, "", " ".join(words[::-1])] * 20
+    assert list(tokenizer.tokens_of(pa.array(texts))) == [word_tokenizer(VOCABULARY).token_bytes(t or "") for t in texts]
+    assert asked == Counter(words)
+
+
+def test_texts_may_be_longer_than_a_stretch(monkeypatch):
+    monkeypatch.setattr(packing, "_TOGETHER", 16)
+    texts = [*TEXTS, None, "", "word " * 50, None]
+    found = list(word_tokenizer(VOCABULARY).tokens_of(pa.array(texts)))
+    ids = [Tokenizer.from_file(VOCABULARY).encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [[*i, 0] for i in ids]
+    assert list(word_tokenizer(VOCABULARY).tokens_of(pa.array([], pa.string()))) == []
+
+
 def _least_sequences(counts: dict[int, int], capacity: int) -> int:
     """No packing has fewer: pieces over half the capacity never share a
     sequence, and pieces of ``k`` and more only fit into what these leave."""

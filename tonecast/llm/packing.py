@@ -13,14 +13,17 @@ leads to its place in the plan.
 from __future__ import annotations
 
 import functools
+import string
 import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +32,8 @@ from tonecast.session import stored
 
 # Distinct words whose token ids a worker remembers.
 _REMEMBERED = 250_000
+# Bytes of text whose words are told apart at once; longer texts stay whole.
+_TOGETHER = 4 << 20
 _END = b"\0\0\0\0"
 # Capitals whose lower case depends on their place or is more than one letter.
 _UNUSUAL = {"\u03a3", "\u0130"}
@@ -56,27 +61,47 @@ class WordTokenizer(dict):
         self.bytes = {b: s for c, x in high.items() for b, s in zip(chr(c).encode(), x, strict=True)}
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = found = self._ids_of(word)
-        return found
-
-    def _ids_of(self, word: str) -> bytes:
-        """Letters of the common alphabets go straight to the model."""
-        letters = word.rstrip(".,")
-        if letters.isalpha() and max(letters) < "\u0530" and _UNUSUAL.isdisjoint(letters):
+        """Letters of the common alphabets go straight to the model, in lower
+        case and without the punctuation after them."""
+        letters = word.rstrip(string.punctuation)
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0530" and _UNUSUAL.isdisjoint(letters)):
             lower = letters.lower()
             if lower != word:
-                return self[lower] + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
+                return self[lower] + self[word[len(letters) :]]
             if not word.isascii() and unicodedata.is_normalized("NFC", word):
                 word = word.encode().decode("latin-1").translate(self.bytes)
             if word.isascii() or word != lower:
-                return b"".join([self.ids[t.id] for t in self.letters(word)])
-        return b"".join([self.ids[i] for i in self.whole.encode(word, add_special_tokens=False).ids])
+                return self._remember(lower, [t.id for t in self.letters(word)])
+        return self._remember(word, self.whole.encode(word, add_special_tokens=False).ids)
+
+    def _remember(self, word: str, ids: list[int]) -> bytes:
+        """Frequent words are short and come early, so others are not kept."""
+        found = b"".join([self.ids[i] for i in ids])
+        if len(self) < _REMEMBERED and len(word) <= 32:
+            self[word] = found
+        return found
 
     def token_bytes(self, text: str) -> bytes:
         """Token ids of ``text``, then id 0."""
-        if len(self) > _REMEMBERED:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + _END
+        return next(self.tokens_of(pa.array([text], pa.string())))
+
+    def tokens_of(self, texts: pa.Array) -> Iterator[bytes]:
+        """The same for each of ``texts``, null counting as empty. Every
+        different word of a stretch of texts is looked up once."""
+        texts = pc.fill_null(texts, "")
+        stretch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _TOGETHER
+        starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
+        for start, end in pairwise([*starts, len(texts)]):
+            words = pc.ascii_split_whitespace(texts[start:end])
+            ends = np.cumsum(pc.list_value_length(words).to_numpy())
+            words = words.flatten().dictionary_encode()
+            different = words.dictionary.to_numpy(zero_copy_only=False)
+            ids = pa.array(map(self.__getitem__, different), pa.large_binary()).take(words.indices)
+            del words, different
+            _, at, data = ids.buffers()
+            ends = np.frombuffer(at, np.int64)[ends].tolist()
+            for first, last in pairwise([0, *ends]):
+                yield data[first:last].to_pybytes() + _END
 
 
 @functools.cache
@@ -95,11 +120,10 @@ def tokenised_pieces(
         schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(tokenizer).token_bytes
+        tokens_of = word_tokenizer(tokenizer).tokens_of
         for batch in batches:
             owner, rows, ids = [], [], []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                tokens = encode(text or "")
+            for i, tokens in enumerate(tokens_of(batch.column(1))):
                 for piece, start in enumerate(range(0, len(tokens), 4 * capacity)):
                     part = tokens[start : start + 4 * capacity]
                     owner.append(i)
