@@ -3,9 +3,10 @@ and addresses are made up for the tests."""
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
-from tonecast.llm.surrogates import GIVEN_NAMES, entities, moved, permuted, surrogate
+from tonecast.llm.surrogates import GIVEN_NAMES, entities, moved, permuted, signs, surrogate
 
 KEYS = [f"key {i}".encode() for i in range(60)]
 
@@ -73,3 +74,18 @@ def test_names_and_addresses_in_other_scripts():
     assert _found("Write to müller@exämple.de.") == [("müller@exämple.de", "email")]
     assert _found("我叫李娜，来自北京。李娜喜欢茶。张伟先生也来。") == [("李娜", "person"), ("李娜", "person"), ("张伟", "person")]
     assert _found("今天天气很好，我们去公园。") == []
+
+
+def test_texts_are_searched_for_what_they_have_signs_of_and_nothing_is_missed():
+    plain = ["", None, "In 2021 the firm opened 12 offices. Sales rose by 3.5 percent.", "Der Markt wuchs 2020-21 weiter, 公司在北京。"]
+    assert [*signs(pd.Series(plain))] == [frozenset()] * len(plain)
+    # Made up for this test, as is all personal data here.
+    held = [
+        "a.hill@mail.example", "Bob Hill <bhill@mail.example>", "DE89 3704 0044 0532 0130 00", "10.20.30.4", "٧.٢.٣.٤", "(555) 123-4567", "555.123.4567",
+        "+49 (0)30 1234567", "030/12 34 56 78", "(030) 1234567", "0049 30 123456", "٥٥٥-١٢٣-٤٥٦٧", "123-45-6789", "4111-1111-1111-1111", "4111111111111111",
+        "Mrs. Hill", "Anna-Lena von Berg", "Анна Петрова", "Господин Иванов", "my name is\u00a0Kim Lee", "Kunde :Uwe Ost", "Sincerely,\nPia Hill", "Chère Zoé,",
+        "姓名：王小明", "李老师",
+    ]
+    texts = [f"{before}{text}{after}" for text in held for before in ("", "é ", "(") for after in ("", " ", ")\n")]
+    for text, seen in zip(texts, signs(pd.Series(texts)), strict=True):
+        assert entities(text, seen) == entities(text) != []

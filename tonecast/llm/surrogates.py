op4_pii_surrogates: search texts only for the personal data they have signs of

Symptom: op4_pii_surrogates used 551 CPU seconds per input GB, 521 of them in Python.
Evidence: Profiled over 2,000 documents, the searches took 1.96 of 1.98 s. Ten patterns were tried at every character of every text, though few texts hold anything that most of them look for; the surrogates themselves took 0.01 s.
Fix: Arrow first looks through slices of a batch for signs without which a pattern finds nothing, such as eight digits close together or a listed given name. Only patterns whose signs occur search a text. The patterns are the same.
Effect: at 0.6 GB of input CPU 505 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 40 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4019 -> 804 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 90 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 244 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,6 +14,10 @@ Persons are found by title, by given name, and by what stands around a name:
 a label, an introduction, a greeting or the person's own address. Every other
 mention of a name found in a text is then replaced in the same way.
 
+Most texts hold nothing of most kinds, and looking for signs of a kind in a whole
+batch of texts takes far less time than the search itself. So each text is searched
+only for the kinds it has signs of.
+
 Each text is handled by itself in Spark tasks; without the key the
 originals cannot be recovered.
 """
@@ -24,10 +28,12 @@ import functools
 import hashlib
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from math import isqrt, prod
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,13 +63,14 @@ _GIVEN = rf"(?:{'|'.join(_NAMES)})(?![^\W\d_])(?:-{_PLAIN})*"
 _MORE = rf"(?:(?:{_GIVEN}|{_CAPITAL}\.)[ ])*{_PARTICLES}{_WORD}"
 _FULL = rf"{_WORD}(?:[ ]{_CAPITAL}\.)*[ ]{_PARTICLES}{_WORD}"
 # What comes before a name, whatever the name is.
-_BEFORE_NAME = re.compile(
-    r"\b(?:(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
-    r"|(?:Best|Kind|Warm) regards,|Sincerely,|Grüßen?,?|Cordialement,|Atentamente,|Saludos,)\s+"
-    r"|(?:[Nn]ame|Nom|Nombre|Имя|ФИО|Customer|Patient|Patientin|Kunde|Kundin|Client|Cliente|Contact|Signed)[ ]?:[ ]*)"
-    rf"(?P<name>{_FULL}|{_WORD})"
+_INTRODUCTIONS = (
+    r"(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
+    r"|(?:Best|Kind|Warm) regards,|Sincerely,|Grüßen?,?|Cordialement,|Atentamente,|Saludos,)"
 )
-_GREETED = re.compile(rf"\b(?:Dear|Hi|Hello|Lieber?|Hallo|Cher|Chère|Bonjour|Querid[oa]|Hola)[ ](?P<name>{_FULL}|{_WORD})(?=[,!])")
+_LABELS = r"(?:[Nn]ame|Nom|Nombre|Имя|ФИО|Customer|Patient|Patientin|Kunde|Kundin|Client|Cliente|Contact|Signed)[ ]?:"
+_GREETINGS = r"(?:Dear|Hi|Hello|Lieber?|Hallo|Cher|Chère|Bonjour|Querid[oa]|Hola)[ ]"
+_BEFORE_NAME = re.compile(rf"\b(?:{_INTRODUCTIONS}\s+|{_LABELS}[ ]*)(?P<name>{_FULL}|{_WORD})")
+_GREETED = re.compile(rf"\b{_GREETINGS}(?P<name>{_FULL}|{_WORD})(?=[,!])")
 _ADDRESSED = re.compile(rf"\b(?P<name>{_FULL})(?=,?[ ]?[<(\[]?(?:mailto:)?[\w.%+-]+@)")
 _PAIR = re.compile(rf"(?=\b(?P<name>(?P<first>{_PLAIN})[ ](?P<last>{_PLAIN}))\b)")
 # Capitalised words that may stand where a name does, or right behind one.
@@ -77,9 +84,11 @@ _FAMILIES = (
     "王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗郑梁谢宋唐许韩冯邓曹彭曾肖田董袁潘于蒋蔡余杜叶程苏魏吕丁任沈姚卢姜崔钟谭陆汪范金石廖贾夏韦付方白邹孟熊秦邱江尹薛闫段雷侯龙史陶黎贺顾毛郝龚邵万钱严"
 )
 _HAN = "[\u4e00-\u9fff]"
+_CHINESE_LABELS = "(?:姓名|联系人|收件人|客户|患者|我叫|我的名字是|名字叫)"
+_CHINESE_TITLES = "(?:先生|女士|小姐|太太|教授|医生|老师|经理|同学)"
 _CHINESE = re.compile(
-    rf"(?:姓名|联系人|收件人|客户|患者|我叫|我的名字是|名字叫)[ ：:]*(?P<labelled>[{_FAMILIES}](?:{_HAN}{{1,2}}?(?=(?!{_HAN})|[的来是住在和于今也])|{_HAN}{{2}}))"
-    rf"|(?P<titled>[{_FAMILIES}]{_HAN}{{0,2}}?)(?=先生|女士|小姐|太太|教授|医生|老师|经理|同学)"
+    rf"{_CHINESE_LABELS}[ ：:]*(?P<labelled>[{_FAMILIES}](?:{_HAN}{{1,2}}?(?=(?!{_HAN})|[的来是住在和于今也])|{_HAN}{{2}}))"
+    rf"|(?P<titled>[{_FAMILIES}]{_HAN}{{0,2}}?)(?={_CHINESE_TITLES})"
 )
 # Country calling codes of one and two digits; all others have three.
 _COUNTRY = r"(?:1|7|20|27|30|31|32|33|34|36|39|40|41|43|44|45|46|47|48|49|51|52|53|54|55|56|57|58|60|61|62|63|64|65|66|81|82|84|86|90|91|92|93|94|95|98|\d{3})"
@@ -92,16 +101,31 @@ _PHONE = re.compile(
     # With a leading zero and an area code, but no date and no social security number.
     r"|(?!\d\d[ /-]\d\d[ /-](?:19|20)\d\d|\d{3}-\d\d-\d{4})(?=\(?\d{2,5}\)?[ /-])\(?0[1-9](?:(?:\)[ ]?|[ /-])?\d){7,9}(?![\d:]))"
 )
-# Kind, text that must occur for a search to make sense, pattern.
+# Kind, pattern.
 KINDS = (
-    ("email", "@", re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")),
-    ("iban", "", re.compile(r"(?<![^\W_])[A-Z]{2}\d{2}(?:[ ]?[A-Z\d]{4}){2,7}(?:[ ]?[A-Z\d]{1,3})?(?![^\W_])", re.ASCII)),
-    ("ip", ".", re.compile(rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)")),
-    ("phone", "", _PHONE),
-    ("ssn", "-", re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])")),
-    ("card", "", re.compile(r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)")),
-    ("person", "", re.compile(rf"\b(?={_CAPITAL})(?:(?:{_TITLES}\.?[ ])+{_MORE}(?:[ ]{_PARTICLES}{_WORD})?|{_GIVEN}[ ]{_MORE})")),
+    ("email", re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")),
+    ("iban", re.compile(r"(?<![^\W_])[A-Z]{2}\d{2}(?:[ ]?[A-Z\d]{4}){2,7}(?:[ ]?[A-Z\d]{1,3})?(?![^\W_])", re.ASCII)),
+    ("ip", re.compile(rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)")),
+    ("phone", _PHONE),
+    ("ssn", re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])")),
+    ("card", re.compile(r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)")),
+    ("person", re.compile(rf"\b(?={_CAPITAL})(?:(?:{_TITLES}\.?[ ])+{_MORE}(?:[ ]{_PARTICLES}{_WORD})?|{_GIVEN}[ ]{_MORE})")),
 )
+# Signs without which a search finds nothing, in the syntax of Arrow: each kind's, and those of the names that context gives away.
+SIGNS = {
+    "email": "@",
+    "iban": "[A-Z]{2}[0-9]{2}",
+    "ip": r"\p{Nd}(?:\.\p{Nd}{1,3}){3}",
+    "phone": r"\p{Nd}(?:[ .()/-]{0,2}\p{Nd}){7}",
+    "ssn": r"\p{Nd}{3}-\p{Nd}{2}-\p{Nd}{4}",
+    "card": r"\p{Nd}(?:[ -]?\p{Nd}){12}",
+    "person": rf"{_TITLES}[. ]|(?:{'|'.join(_NAMES)})[ -]",
+    "introduced": f"{_INTRODUCTIONS}|{_LABELS}",
+    "greeted": _GREETINGS,
+    "chinese": f"{_CHINESE_LABELS}|{_CHINESE_TITLES}",
+}
+# Texts that are looked through for signs at a time.
+_SLICE = 1000
 
 _TITLED = re.compile(rf"(?:{_TITLES}\.?[ ])*")
 # Words of a name but for particles such as "von".
@@ -255,10 +279,19 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return alike(text, key, kind)
 
 
-def _named_by_context(text: str, addresses: list[str]) -> Iterator[tuple[int, int]]:
+def signs(texts: pd.Series) -> Iterator[frozenset[str]]:
+    """The names of the ``SIGNS`` that occur in each text."""
+    for first in range(0, len(texts), _SLICE):
+        column = pa.array(texts.iloc[first : first + _SLICE], pa.string(), from_pandas=True)
+        occurs = [pc.match_substring_regex(column, sign).to_pylist() for sign in SIGNS.values()]
+        for row in zip(*occurs, strict=True):
+            yield frozenset(name for name, there in zip(SIGNS, row, strict=True) if there)
+
+
+def _named_by_context(text: str, addresses: list[str], seen: Collection[str]) -> Iterator[tuple[int, int]]:
     """Names without a title or listed given name that their surroundings give away."""
-    patterns = [_BEFORE_NAME, _GREETED, *([_ADDRESSED] if addresses else [])]
-    for m in (m for pattern in patterns for m in pattern.finditer(text)):
+    patterns = ((_BEFORE_NAME, "introduced" in seen), (_GREETED, "greeted" in seen), (_ADDRESSED, addresses))
+    for m in (m for pattern, likely in patterns if likely for m in pattern.finditer(text)):
         if _NO_NAMES.isdisjoint(m["name"].split(" ")):
             yield m.span("name")
     owners = {re.sub(r"[\W\d_]", "", address.split("@")[0]).lower() for address in addresses}
@@ -266,7 +299,7 @@ def _named_by_context(text: str, addresses: list[str]) -> Iterator[tuple[int, in
         a, b = m["first"].lower(), m["last"].lower()
         if not owners.isdisjoint((a + b, b + a, a[0] + b, a + b[0], b + a[0])):
             yield m.span("name")
-    for m in _CHINESE.finditer(text) if not text.isascii() else ():
+    for m in _CHINESE.finditer(text) if "chinese" in seen else ():
         yield m.span(m.lastgroup)
 
 
@@ -282,11 +315,14 @@ def _without_overlaps(found: list[tuple[int, int, str]]) -> list[tuple[int, int,
     return kept
 
 
-def entities(text: str) -> list[tuple[int, int, str]]:
-    """``start, end, kind`` of the entities in a text; where two overlap, the earlier kind counts."""
+def entities(text: str, seen: Collection[str] = SIGNS.keys()) -> list[tuple[int, int, str]]:
+    """``start, end, kind`` of the entities in a text; where two overlap, the earlier kind counts.
+
+    ``seen`` names the ``signs`` that occur in the text, if that is known.
+    """
     found: list[tuple[int, int, str]] = []
-    for kind, hint, pattern in KINDS:
-        if hint in text:
+    for kind, pattern in KINDS:
+        if kind in seen:
             spans = ((m.start(), m.end()) for m in pattern.finditer(text))
             if kind == "card":
                 spans = ((a, b) for a, b in spans if _valid_card(text[a:b]))
@@ -294,7 +330,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
                 spans = ((a, a + len(valid)) for a, b in spans if (valid := _valid_iban(text[a:b])))
             found += [(a, b, kind) for a, b in spans]
     addresses = [text[a:b] for a, b, kind in found if kind == "email"]
-    found += [(a, b, "person") for a, b in _named_by_context(text, addresses)]
+    found += [(a, b, "person") for a, b in _named_by_context(text, addresses, seen)]
     kept = _without_overlaps(found)
     persons = [text[a:b] for a, b, kind in kept if kind == "person"]
     names = {n for p in persons for n in _NAME_PART.findall(p[_TITLED.match(p).end() :]) if len(n) > 1} - _NO_NAMES
@@ -328,8 +364,8 @@ def with_surrogates(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_co
         known = functools.lru_cache(100_000)(functools.partial(surrogate, key=key))
         for batch in texts:
             rows = []
-            for text in batch:
-                spans = entities(text or "")
+            for text, seen in zip(batch, signs(batch), strict=True):
+                spans = entities(text or "", seen)
                 parts, at = [], 0
                 for start, end, kind in spans:
                     parts += [text[at:start], known(kind, text[start:end])]
@@ -348,7 +384,7 @@ def shared_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> Da
 
     @F.pandas_udf("array<struct<kind:string,original:string,surrogate:string>>")
     def pairs(texts: pd.Series) -> pd.Series:
-        found = [{(kind, t[a:b]) for a, b, kind in entities(t)} for t in texts]
+        found = [{(kind, t[a:b]) for a, b, kind in entities(t, seen)} for t, seen in zip(texts, signs(texts), strict=True)]
         return pd.Series([[{"kind": k, "original": o, "surrogate": surrogate(k, o, key)} for k, o in f] for f in found])
 
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
