@@ -64,3 +64,19 @@ def test_scores_are_exact_inner_products():
     for width, top in ((1, 1), (8, 130), (13, 1 << 25)):
         a, b = rng.integers(-top, top + 1, (5, width)), rng.integers(-top, top + 1, (40, width))
         assert (scores(bit_planes(b), subset_sums(a)) == a @ b.T).all()
+
+
+def test_scores_take_no_more_room_than_their_bounds_need():
+    for top, side, kind in ((1, 1, np.int16), (63, 63, np.int32), (127, 1 << 20, np.int64), (1 << 25, 1 << 25, np.int64)):
+        # The largest and the smallest scores there can be.
+        a, b = np.full((3, 16), top), np.full((5, 16), side)
+        a[1], b[1] = -top, -side
+        a[2, ::2], b[2, 1::2] = -top, -side
+        got = scores(bit_planes(b), subset_sums(a))
+        assert got.dtype == kind and (got == a @ b.T).all()
+
+
+def test_every_row_an_anchor(spark):
+    rows = [(i, i % 10 // 9, v) for i, _, v in random_rows(4, 100, 9)]  # most rows have one label
+    df = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>").repartition(3)
+    assert sorted(map(tuple, hard_negatives(df, F.lit(True)).collect())) == searched(rows, {i for i, *_ in rows})

op13_hard_negative_mining: score positives within a label, with shorter numbers

Symptom: op13_hard_negative_mining used 751 CPU seconds per input GB over 0.02 GB, most of them in Python (568).
Evidence: Profiled over 51,282 vectors and 513 anchors, scoring took 6.0 of 10.2 s and sorting scores 2.0 s. Positives were sought among all rows though only rows of the anchor's label count, sums of a few thousand were kept in 64 bits, and negatives were sorted before rows outside every band were left out.
Fix: Anchors meet only rows of their own label when positives are sought. Sums and scores take the shortest type that their bounds allow. Only rows inside an anchor's bands are sorted.
Effect: at 0.6 GB of input CPU 136 -> 163 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3022 -> 590 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 130 -> 25 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 168 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -73,8 +73,8 @@ def bit_planes(vectors: np.ndarray) -> np.ndarray:
     padded = np.zeros((rows, -(-width // 8) * 8), np.int64)
     padded[:, :width] = vectors
     planes = int(max(vectors.max(initial=0), -1 - vectors.min(initial=0))).bit_length() + 1
-    shifted = (padded[None] >> np.arange(planes)[:, None, None]) & 1
-    return np.packbits(shifted.astype(np.uint8), axis=2, bitorder="little").transpose(0, 2, 1)
+    bits = ((padded >> plane & 1).astype(np.uint8) for plane in range(planes))
+    return np.stack([np.packbits(plane, axis=1, bitorder="little").T for plane in bits])
 
 
 def subset_sums(anchors: np.ndarray) -> np.ndarray:
@@ -90,15 +90,31 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _holding(bound: int) -> type:
+    """The smallest type for whole numbers up to ``bound`` and down to its negative."""
+    return next(kind for kind in (np.int16, np.int32, np.int64) if bound <= np.iinfo(kind).max)
+
+
 def scores(planes: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """``[anchor, row]``: exact inner products, from the highest plane down."""
-    total = np.zeros((planes.shape[2], sums.shape[2]), np.int64)
+    """``[anchor, row]``: exact inner products, from the highest plane down.
+
+    The numbers are as short as their bounds allow, since most of the time goes into
+    moving them.
+    """
+    bound = int(np.abs(sums).max(axis=(1, 2), initial=0).sum())
+    sums = sums.astype(_holding(bound))
+    total = np.zeros((planes.shape[2], sums.shape[2]), _holding(min(bound << len(planes), np.iinfo(np.int64).max)))
+    here, found = np.empty((2, *total.shape), sums.dtype)
     for plane in range(len(planes) - 1, -1, -1):
         total <<= 1
-        here = np.zeros_like(total)
+        here[:] = 0
         for group, table in enumerate(sums):
-            here += table[planes[plane, group]]
-        total += -here if plane == len(planes) - 1 else here
+            # A byte is always inside its table; with "clip", numpy writes to ``found`` directly.
+            here += np.take(table, planes[plane, group], axis=0, out=found, mode="clip")
+        if plane == len(planes) - 1:
+            total -= here
+        else:
+            total += here
     return np.ascontiguousarray(total.T)
 
 
@@ -134,8 +150,11 @@ class _Best:
         self.kept[key] = ids, found
 
     def frame(self) -> pd.DataFrame:
-        rows = [(*key, i, s) for key, (ids, found) in self.kept.items() for i, s in zip(ids.tolist(), found.tolist(), strict=True)]
-        return pd.DataFrame(rows, columns=["anchor_id", "positive_id", "id", "score"]).astype("int64")
+        if not self.kept:
+            return pd.DataFrame(columns=["anchor_id", "positive_id", "id", "score"], dtype="int64")
+        ids, found = map(np.concatenate, zip(*self.kept.values(), strict=True))
+        keys = np.repeat(np.array([*self.kept]), [len(rows) for rows, _ in self.kept.values()], axis=0)
+        return pd.DataFrame({"anchor_id": keys[:, 0], "positive_id": keys[:, 1], "id": ids, "score": found}).astype("int64")
 
 
 def _first(matches: DataFrame, k: int) -> DataFrame:
@@ -147,14 +166,15 @@ def _positives(points: DataFrame, anchors: pd.DataFrame, k: int) -> DataFrame:
     """``anchor_id, id, score, rank`` of each anchor's best rows of its own label."""
 
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept, names, labels = _Best(k), anchors["id"].tolist(), anchors["label"].tolist()
-        for ids, of, first, found in _blocks(batches, anchors):
-            alike = {label: np.flatnonzero(of == label) for label in set(labels[first : first + len(found)])}
-            for i, row in enumerate(found, first):
-                rows = alike[labels[i]]
-                rows = rows[ids[rows] != names[i]]
-                rows = rows[np.argsort(-row[rows], kind="stable")[:k]]
-                kept.add((names[i], names[i]), ids[rows], row[rows])
+        kept, labelled = _Best(k), dict(list(anchors.groupby("label")))
+        alike = ((rows, labelled[label]) for batch in batches for label, rows in batch.groupby("label") if label in labelled)
+        for rows, of_label in alike:
+            names = of_label["id"].tolist()
+            for ids, _, first, found in _blocks(iter([rows]), of_label):
+                for name, row in zip(names[first:], found, strict=False):
+                    others = np.flatnonzero(ids != name)
+                    others = others[np.argsort(-row[others], kind="stable")[:k]]
+                    kept.add((name, name), ids[others], row[others])
         yield kept.frame()
 
     return _first(points.mapInPandas(best, _MATCHES), k).drop("positive_id")
@@ -163,19 +183,26 @@ def _positives(points: DataFrame, anchors: pd.DataFrame, k: int) -> DataFrame:
 def _negatives(points: DataFrame, anchors: pd.DataFrame, positives: pd.DataFrame, k: int, low: int, high: int) -> DataFrame:
     """The best rows of other labels inside each positive's band of scores."""
     bands = {key: rows for key, rows in positives.groupby("anchor_id")[["id", "score"]]}
-    bands = {key: list(zip(rows["id"].tolist(), rows["score"].tolist(), strict=True)) for key, rows in bands.items()}
+    bands = {
+        key: [(i, -(-low * score // 100), high * score // 100) for i, score in zip(rows["id"].tolist(), rows["score"].tolist(), strict=True)]
+        for key, rows in bands.items()
+    }
 
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, names, labels = _Best(k), anchors["id"].tolist(), anchors["label"].tolist()
         for ids, of, first, found in _blocks(batches, anchors):
-            others = {label: np.flatnonzero(of != label) for label in set(labels[first : first + len(found)])}
+            others = {label: of != label for label in set(labels[first : first + len(found)])}
             for i, row in enumerate(found, first):
-                rows = others[labels[i]]
+                if names[i] not in bands:
+                    continue
+                _, least, most = zip(*bands[names[i]], strict=True)
+                # Only rows inside one of the bands are worth sorting.
+                rows = np.flatnonzero(others[labels[i]] & (row >= min(least)) & (row <= max(most)))
                 rows = rows[np.argsort(-row[rows], kind="stable")]
                 falling = -row[rows]
-                for positive, score in bands.get(names[i], ()):
-                    start = np.searchsorted(falling, -(high * score // 100))
-                    end = np.searchsorted(falling, -(-(-low * score // 100)), "right")
+                for positive, lowest, highest in bands[names[i]]:
+                    start = np.searchsorted(falling, -highest)
+                    end = np.searchsorted(falling, -lowest, "right")
                     chosen = rows[start : min(end, start + k)]
                     kept.add((names[i], positive), ids[chosen], row[chosen])
         yield kept.frame()
